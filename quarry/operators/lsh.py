@@ -107,11 +107,13 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     def sparse_plane_dots(self, vec: Column) -> list[Column]:
         """``x . plane`` for every plane over a sparse ``map<int, double>`` column."""
+        def signed_sum(signs: Column):
+            return lambda acc, e: acc + e["value"] * F.element_at(signs, e["key"] + 1)
+
         out = []
         for plane in self.planes:
-            lit = F.expr("array(" + ", ".join("1D" if s > 0 else "-1D" for s in plane) + ")")
-            out.append(F.aggregate(F.map_entries(vec), F.lit(0.0),
-                                   lambda acc, e, lit=lit: acc + e["value"] * F.element_at(lit, e["key"] + 1)))
+            signs = F.expr("array(" + ", ".join("1D" if s > 0 else "-1D" for s in plane) + ")")
+            out.append(F.aggregate(F.map_entries(vec), F.lit(0.0), signed_sum(signs)))
         return out
 
     def signature_of_dots(self, dots: list[Column]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.operators import tfidf as tf_ops
+from quarry.operators.similarity import cosine_join
 from quarry.plans.reviews import distinct_reviews, split_reviews
 
 VOCABULARY_SIZE = 100
@@ -110,6 +111,30 @@ def review_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted
 
 
+# ---------------------------------------------------------------- near duplicates
+
+def word_count_vectors(docs: DataFrame) -> DataFrame:
+    """Each review's clean-word counts as a sparse vector ``map<word, double>``.
+
+    Reviews without tokens are left out; each map is bounded by its review's length.
+    """
+    tf = tf_ops.term_frequency(docs, "review_id", "review")
+    return tf.groupBy("review_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", F.col("tf").cast("double")))).alias("vec"))
+
+
+def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.9) -> DataFrame:
+    """Pairs of different reviews whose word-count vectors have cosine similarity >= 0.9.
+
+    Found by the exact prefix-filtered cosine join, so every reported pair is a true
+    pair and no true pair is missed.
+    """
+    vectors = word_count_vectors(_texts(spark, data_dir))
+    pairs = cosine_join(vectors, None, "review_id", "vec", min_similarity)
+    return (pairs.where(F.col("similarity") >= F.lit(min_similarity))
+            .select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "similarity"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CLEAN = r"""(SELECT review_id, list_filter(string_split(regexp_replace(lower(review), '[^a-z0-9 ]', '', 'g'), ' '),
