@@ -19,6 +19,7 @@ from quarry.operators import linreg
 from quarry.operators.moments import rmse
 from quarry.operators.rows import ordered_split
 from quarry.session import fresh_dir
+from quarry.sources import files
 from quarry.tables import read_table
 
 NUM_FEATURES = 10
@@ -114,9 +115,9 @@ def predictions(rows: DataFrame, weights: list[float], bias: float) -> DataFrame
     return test.select("row_no", "label", linreg.predict(F.col("features"), weights, bias).alias("prediction"))
 
 
-def write_predictions(df: DataFrame, path: str) -> DataFrame:
+def save_predictions(df: DataFrame, path: str) -> DataFrame:
     """Write predictions as CSV with a header, one keyed row each, and read them back."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    files.write_predictions(df, path)
     schema = "row_no BIGINT, label DOUBLE, prediction DOUBLE"
     return df.sparkSession.read.option("header", True).schema(schema).csv(path)
 
@@ -128,7 +129,7 @@ def patient_holdout_regression(spark: SparkSession, data_dir: str, out: str | No
     """
     rows, weights, bias = fit_patients(spark, data_dir)
     preds = predictions(rows, weights, bias)
-    saved = write_predictions(preds, out or fresh_dir(spark, "patient_predictions"))
+    saved = save_predictions(preds, out or fresh_dir(spark, "patient_predictions"))
     report = holdout_report(rows, preds, weights, bias).first()
     log.info("regression report: %s", report.asDict() if report else None)
     rows.unpersist()

@@ -31,10 +31,11 @@ def _feed(spark, root, schema):
 
 
 def test_review_ingest_across_batches_and_restart(spark, tmp_path):
-    # Made-up reviews; review 2 is re-delivered in a later batch, review 4 is months late.
+    # Made-up reviews in arrival order; review 2 is re-delivered in a later batch,
+    # review 4 was posted months before it arrived, review 1 comes again after a restart.
     b1 = [_review(1, 10, 3, 5, "good"), _review(2, 10, 5, None, ""), _review(3, 11, 1, 4, None)]
     b2 = [_review(2, 10, 5, None, ""), _review(4, 11, 24 * 120, 2, "late one")]
-    b3 = [_review(1, 10, 3, 5, "good"), _review(5, 12, 2, 3, "  ")]
+    b3 = [_review(1, 10, 3, 5, "good"), _review(5, 12, 24 * 130, 3, "  ")]
     feed = str(tmp_path / "feed")
     schema = spark.createDataFrame([], REVIEW_SCHEMA).schema
     _write_batches(spark, feed, [b1, b2], schema)
