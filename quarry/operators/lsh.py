@@ -150,6 +150,58 @@ class CosineLSHModel(Model, _CosineLSHParams):
                              StructField("plane", ArrayType(DoubleType()))])
         return spark.createDataFrame(rows, schema)
 
+    # ------------------------------------------------------------ joins
+
+    def with_mask(self, dataset: DataFrame, mask_col: str = "mask") -> DataFrame:
+        """Hash the usable rows and add the signature packed into an int column."""
+        signed = self.transform(dataset.where(usable(F.col(self.getInputCol()))))
+        return signed.withColumn(mask_col, self.signature_mask(F.col(self.getOutputCol())))
+
+    def similarity_join(self, left: DataFrame, right: DataFrame | None, threshold: float, id_col: str,
+                        num_tables: int | None = None) -> DataFrame:
+        """Pairs sharing a bucket in any of the first ``num_tables`` tables with cosine distance
+        strictly below ``threshold``: ``id_a, id_b, distance, signature_distance``.
+
+        Close pairs come from the exact prefix-filtered cosine join and the bucket
+        condition filters them, so no bucket is expanded into all of its pairs. With
+        ``right=None`` it is a self-join returning each pair once (``id_a < id_b``).
+        """
+        from quarry.functions.vectors import to_sparse
+        from quarry.operators.similarity import cosine_join
+
+        tables = num_tables or self.getNumHashTables()
+        vec = self.getInputCol()
+        a = self.with_mask(left).select(F.col(id_col), to_sparse(F.col(vec)).alias("_sparse"), "mask")
+        b = a if right is None else \
+            self.with_mask(right).select(F.col(id_col), to_sparse(F.col(vec)).alias("_sparse"), "mask")
+        pairs = cosine_join(a, None if right is None else b, id_col, "_sparse", 1.0 - threshold)
+        pairs = pairs.select("id_a", "id_b", (F.lit(1.0) - F.col("similarity")).alias("distance")) \
+                     .where(F.col("distance") < F.lit(threshold))
+        ma = a.select(F.col(id_col).alias("id_a"), F.col("mask").alias("_ma"))
+        mb = b.select(F.col(id_col).alias("id_b"), F.col("mask").alias("_mb"))
+        joined = pairs.join(ma, "id_a").join(mb, "id_b")
+        bits = tables * self.getBitsPerTable()
+        return (joined.where(shares_bucket(F.col("_ma"), F.col("_mb"), tables, self.getBitsPerTable()))
+                .select("id_a", "id_b", "distance",
+                        signature_distance(F.col("_ma"), F.col("_mb"), bits).alias("signature_distance")))
+
+    def nearest(self, dataset: DataFrame, key: Column, k: int, id_col: str,
+                num_tables: int | None = None) -> DataFrame:
+        """Up to ``k`` rows closest to the ``key`` vector among those sharing a bucket with it.
+
+        ``key`` is a dense vector column expression (a literal or a one-row scalar is
+        typical). One scan, one per-task top-k: ``rank, id, distance``.
+        """
+        from quarry.functions.vectors import cosine_distance
+        from quarry.operators.rows import top_k
+
+        tables = num_tables or self.getNumHashTables()
+        signed = self.with_mask(dataset)
+        key_mask = self.signature_mask(self.signature(key))
+        cands = signed.where(shares_bucket(F.col("mask"), key_mask, tables, self.getBitsPerTable()))
+        dist = cands.select(F.col(id_col), cosine_distance(F.col(self.getInputCol()), key).alias("distance"))
+        return top_k(dist, [F.col("distance").asc(), F.col(id_col).asc()], k).select("rank", id_col, "distance")
+
     # ------------------------------------------------------------ persistence
 
     def save(self, spark: SparkSession, path: str) -> None:

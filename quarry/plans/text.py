@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.operators import tfidf as tf_ops
-from quarry.operators.similarity import cosine_join
+from quarry.operators.minhash import band_candidates, minhash_signatures
+from quarry.operators.similarity import verify_pairs
 from quarry.plans.reviews import distinct_reviews, split_reviews
 
 VOCABULARY_SIZE = 100
@@ -113,24 +114,37 @@ def review_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- near duplicates
 
-def word_count_vectors(docs: DataFrame) -> DataFrame:
-    """Each review's clean-word counts as a sparse vector ``map<word, double>``.
+NEAR_DUPLICATE_BANDS = 20
+NEAR_DUPLICATE_ROWS = 5
 
-    Reviews without tokens are left out; each map is bounded by its review's length.
+
+def unit_word_postings(docs: DataFrame) -> DataFrame:
+    """Clean-word counts of every review scaled to unit length: ``_id, _key, _w``.
+
+    Term counts and their per-review norms are keyed by review, so both reuse the
+    review partitioning and the join between them needs no further shuffle.
     """
     tf = tf_ops.term_frequency(docs, "review_id", "review")
-    return tf.groupBy("review_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", F.col("tf").cast("double")))).alias("vec"))
+    norms = tf.groupBy("review_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("_norm"))
+    return tf.join(norms, "review_id").select(
+        F.col("review_id").alias("_id"), F.col("word").alias("_key"),
+        (F.col("tf") / F.col("_norm")).alias("_w"))
 
 
-def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.9) -> DataFrame:
+def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.9,
+                           bands: int = NEAR_DUPLICATE_BANDS, rows: int = NEAR_DUPLICATE_ROWS) -> DataFrame:
     """Pairs of different reviews whose word-count vectors have cosine similarity >= 0.9.
 
-    Found by the exact prefix-filtered cosine join, so every reported pair is a true
-    pair and no true pair is missed.
+    Candidates are reviews whose word sets collide in a MinHash band (near copies
+    share almost all words); each candidate's exact cosine is then computed from the
+    word counts, so every reported pair is a true pair. Reviews without words are
+    left out.
     """
-    vectors = word_count_vectors(_texts(spark, data_dir))
-    pairs = cosine_join(vectors, None, "review_id", "vec", min_similarity)
+    docs = _texts(spark, data_dir)
+    postings = unit_word_postings(docs)
+    signatures = minhash_signatures(postings, "_id", "_key", bands * rows)
+    candidates = band_candidates(signatures, "_id", bands, rows)
+    pairs = verify_pairs(candidates, postings, postings)
     return (pairs.where(F.col("similarity") >= F.lit(min_similarity))
             .select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "similarity"))
 

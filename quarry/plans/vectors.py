@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import TWO_POW_32, h32
-from quarry.functions.vectors import cosine_distance, to_sparse
+from quarry.functions.vectors import to_sparse
 from quarry.operators import neighbors as nb
-from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, signature_distance, usable
+from quarry.operators.lsh import CosineLSH, CosineLSHModel, usable
 from quarry.operators.rows import keyed_split, top_k
 from quarry.operators.similarity import cosine_join
 from quarry.session import fresh_dir
@@ -87,14 +86,9 @@ def vector_cosine_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_similarity_join(vectors: DataFrame, model: CosineLSHModel, num_tables: int,
                         max_distance: float) -> DataFrame:
     """Close pairs that also share a bucket in at least one of the first ``num_tables`` tables."""
-    pairs = close_pairs(vectors, max_distance)
-    masks = hashed(vectors, model).select("vec_id", "mask")
-    a = masks.select(F.col("vec_id").alias("vec_id_a"), F.col("mask").alias("_ma"))
-    b = masks.select(F.col("vec_id").alias("vec_id_b"), F.col("mask").alias("_mb"))
-    joined = pairs.join(a, "vec_id_a").join(b, "vec_id_b")
-    return (joined.where(shares_bucket(F.col("_ma"), F.col("_mb"), num_tables))
-            .select("vec_id_a", "vec_id_b", "distance",
-                    signature_distance(F.col("_ma"), F.col("_mb"), num_tables).alias("signature_distance")))
+    pairs = model.similarity_join(vectors, None, max_distance, "vec_id", num_tables)
+    return pairs.select(F.col("id_a").alias("vec_id_a"), F.col("id_b").alias("vec_id_b"),
+                        "distance", "signature_distance")
 
 
 def vector_lsh_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,20 +133,15 @@ def vector_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_lsh_nearest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors to the key vector among those sharing a bucket with it.
 
-    The key is the usable vector with the smallest id; candidates share a bucket in
-    one of three one-bit tables. One pass with the key inlined as a scalar subquery,
-    then a per-task top-k.
+    The key is the usable vector with the smallest id; candidates share a bucket with
+    it in one of three one-bit tables. The key (one vector) is fetched once and
+    inlined, then one scan with a per-task top-k answers the query.
     """
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors, JOIN_TABLES)
-    signed = hashed(vectors, model)
-    key = top_k(signed, [F.col("vec_id").asc()], 1, rank_col=None).select(
-        F.lit(0).alias("_k"), F.col("mask").alias("_key_mask"), F.col("features").alias("_key_vec"))
-    # The key is a single row, so it is broadcast to every task of the scan.
-    with_key = signed.withColumn("_k", F.lit(0)).join(F.broadcast(key), "_k")
-    cands = with_key.where(shares_bucket(F.col("mask"), F.col("_key_mask"), JOIN_TABLES))
-    dist = cands.select("vec_id", cosine_distance(F.col("features"), F.col("_key_vec")).alias("distance"))
-    return top_k(dist, [F.col("distance").asc(), F.col("vec_id").asc()], k).select("rank", "vec_id", "distance")
+    key_row = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features").first()
+    key = F.array(*[F.lit(float(x)) for x in key_row["features"]])
+    return model.nearest(vectors, key, k, "vec_id")
 
 
 # ---------------------------------------------------------------- neighbour prediction

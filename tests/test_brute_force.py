@@ -99,24 +99,28 @@ def test_exact_duplicates(spark):
     assert got == want
 
 
-def test_near_duplicates_exact_against_brute_force(spark):
-    revs = distinct_reviews("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_near_duplicates_precision_and_recall(spark, scale):
+    revs = distinct_reviews(scale)
     vecs = {rid: Counter(clean(r["review"])) for rid, r in revs.items()}
     vecs = {k: v for k, v in vecs.items() if v}
+    norms = {k: math.sqrt(sum(c * c for c in v.values())) for k, v in vecs.items()}
     ids = sorted(vecs)
     want = {}
     for i, a in enumerate(ids):
-        na = math.sqrt(sum(c * c for c in vecs[a].values()))
+        va = vecs[a]
         for b in ids[i + 1:]:
-            nb = math.sqrt(sum(c * c for c in vecs[b].values()))
-            sim = sum(c * vecs[b].get(w, 0) for w, c in vecs[a].items()) / (na * nb)
-            if sim >= 0.9:
-                want[(a, b)] = sim
+            vb = vecs[b]
+            small, large = (va, vb) if len(va) <= len(vb) else (vb, va)
+            dot = sum(c * large.get(w, 0) for w, c in small.items())
+            if dot and dot / (norms[a] * norms[b]) >= 0.9:
+                want[(a, b)] = dot / (norms[a] * norms[b])
     got = {(r["review_id_a"], r["review_id_b"]): r["similarity"]
-           for r in text.review_near_duplicates(spark, data_dir("sf0.001")).collect()}
-    assert set(got) == set(want)
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v, rel=1e-9)
+           for r in text.review_near_duplicates(spark, data_dir(scale)).collect()}
+    assert set(got) <= set(want)
+    for k, v in got.items():
+        assert v == pytest.approx(want[k], rel=1e-9)
+    assert len(got) >= 0.9 * len(want)
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
