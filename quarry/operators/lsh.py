@@ -154,7 +154,8 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     def with_mask(self, dataset: DataFrame, mask_col: str = "mask") -> DataFrame:
         """Hash the usable rows and add the signature packed into an int column."""
-        signed = self.transform(dataset.where(usable(F.col(self.getInputCol()))))
+        vec = F.col(self.getInputCol())
+        signed = dataset.where(usable(vec)).withColumn(self.getOutputCol(), self.signature(vec))
         return signed.withColumn(mask_col, self.signature_mask(F.col(self.getOutputCol())))
 
     def similarity_join(self, left: DataFrame, right: DataFrame | None, threshold: float, id_col: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.operators import tfidf as tf_ops
-from quarry.operators.minhash import band_candidates, minhash_signatures
+from quarry.operators import simhash
 from quarry.operators.similarity import verify_pairs
 from quarry.plans.reviews import distinct_reviews, split_reviews
 
@@ -114,8 +114,9 @@ def review_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- near duplicates
 
-NEAR_DUPLICATE_BANDS = 20
-NEAR_DUPLICATE_ROWS = 5
+# SimHash banding for near-duplicate candidates: 60 bands of 20 hyperplanes each.
+NEAR_DUPLICATE_BANDS = 60
+NEAR_DUPLICATE_BITS = 20
 
 
 def unit_word_postings(docs: DataFrame) -> DataFrame:
@@ -132,18 +133,18 @@ def unit_word_postings(docs: DataFrame) -> DataFrame:
 
 
 def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.9,
-                           bands: int = NEAR_DUPLICATE_BANDS, rows: int = NEAR_DUPLICATE_ROWS) -> DataFrame:
+                           bands: int = NEAR_DUPLICATE_BANDS, bits: int = NEAR_DUPLICATE_BITS) -> DataFrame:
     """Pairs of different reviews whose word-count vectors have cosine similarity >= 0.9.
 
-    Candidates are reviews whose word sets collide in a MinHash band (near copies
-    share almost all words); each candidate's exact cosine is then computed from the
-    word counts, so every reported pair is a true pair. Reviews without words are
-    left out.
+    Candidates come from random-hyperplane banding: reviews whose sign bits agree on
+    a whole band, screened by the angle their full signatures imply. Each candidate's
+    exact cosine is then computed from the word counts, so every reported pair is a
+    true pair; at 60 bands of 20 bits a pair at exactly 0.9 is found with probability
+    about 0.94, and closer pairs more often. Reviews without words are left out.
     """
-    docs = _texts(spark, data_dir)
-    postings = unit_word_postings(docs)
-    signatures = minhash_signatures(postings, "_id", "_key", bands * rows)
-    candidates = band_candidates(signatures, "_id", bands, rows)
+    postings = unit_word_postings(_texts(spark, data_dir))
+    keys = simhash.band_keys(postings, bands, bits)
+    candidates = simhash.band_candidates(keys, bands * bits, min_similarity)
     pairs = verify_pairs(candidates, postings, postings)
     return (pairs.where(F.col("similarity") >= F.lit(min_similarity))
             .select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "similarity"))
