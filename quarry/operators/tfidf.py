@@ -74,12 +74,14 @@ def vocabulary_idf(docs: DataFrame, id_col: str, text: str, k: int = 100) -> Dat
     return vocab.select("word", "df", smooth_idf(document_count(docs), F.col("df")).alias("idf"))
 
 
-def tfidf(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: str = "count") -> DataFrame:
+def tfidf(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: str = "count",
+          idf: DataFrame | None = None) -> DataFrame:
     """TF-IDF of the vocabulary words present in each document: ``id, word, tf, tf_idf``.
 
-    The vocabulary has at most ``k`` rows, so it is broadcast to the join.
+    The vocabulary has at most ``k`` rows, so it is broadcast to the join. A vocabulary
+    already computed (``word, idf``) can be passed in as ``idf``.
     """
-    idf = vocabulary_idf(docs, id_col, text, k)
+    idf = idf if idf is not None else vocabulary_idf(docs, id_col, text, k)
     tf = term_frequency(docs, id_col, text, mode)
     return (tf.join(F.broadcast(idf.select("word", "idf")), "word")
             .select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf")))
@@ -93,8 +95,11 @@ def tfidf_matrix(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: st
     list of ``k`` words and is passed to the pivot explicitly, so no job is spent
     discovering the pivot values and the column order is stable (rank order).
     """
-    long = tfidf(docs, id_col, text, k, mode)
-    words = [r["word"] for r in vocabulary_idf(docs, id_col, text, k).orderBy(F.col("df").desc(), "word").collect()]
+    vocab = vocabulary_idf(docs, id_col, text, k).orderBy(F.col("df").desc(), "word").collect()
+    words = [r["word"] for r in vocab]
+    # The collected vocabulary (at most k rows) is reused, so it is computed only once.
+    idf = docs.sparkSession.createDataFrame([(r["word"], r["idf"]) for r in vocab], "word string, idf double")
+    long = tfidf(docs, id_col, text, k, mode, idf=idf)
     wide = long.groupBy(id_col).pivot("word", words).agg(F.first("tf_idf"))
     out = docs.select(id_col).join(wide, id_col, "left")
     if fill is not None:
