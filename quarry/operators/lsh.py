@@ -97,13 +97,13 @@ class CosineLSHModel(Model, _CosineLSHParams):
     def num_planes(self) -> int:
         return len(self.planes)
 
-    def plane_dots(self, vec: Column) -> list[Column]:
-        """``x . plane`` for every plane over a dense vector column.
+    def plane_dots(self, vec: str) -> list[Column]:
+        """``x . plane`` for every plane over the dense vector column named ``vec``.
 
-        With ±1 entries the product is a signed sum; it is written out per position
-        so it compiles to straight-line code.
+        With ±1 entries the product is a signed sum; it is written out per position as
+        one SQL expression per plane, so it compiles to straight-line code.
         """
-        return [_signed_sum(vec, plane) for plane in self.planes]
+        return [F.expr(_signed_sum_sql(vec, plane)) for plane in self.planes]
 
     def sparse_plane_dots(self, vec: Column) -> list[Column]:
         """``x . plane`` for every plane over a sparse ``map<int, double>`` column."""
@@ -120,8 +120,8 @@ class CosineLSHModel(Model, _CosineLSHParams):
         """``array<int>`` of ±1 bits from the plane dot products."""
         return F.array(*[F.when(d >= 0, F.lit(1)).otherwise(F.lit(-1)) for d in dots])
 
-    def signature(self, vec: Column) -> Column:
-        """``array<int>`` of ±1 bits in plane order, for a dense vector column."""
+    def signature(self, vec: str) -> Column:
+        """``array<int>`` of ±1 bits in plane order, for the dense vector column named ``vec``."""
         return self.signature_of_dots(self.plane_dots(vec))
 
     def signature_mask(self, signature: Column) -> Column:
@@ -136,7 +136,7 @@ class CosineLSHModel(Model, _CosineLSHParams):
         checked = F.when(usable(vec), vec).otherwise(
             F.raise_error(F.lit("cosine LSH cannot hash a NULL or all-zero vector")))
         staged = dataset.withColumn("_checked_vec", checked)
-        return staged.withColumn(self.getOutputCol(), self.signature(F.col("_checked_vec"))).drop("_checked_vec")
+        return staged.withColumn(self.getOutputCol(), self.signature("_checked_vec")).drop("_checked_vec")
 
     def hash_usable(self, dataset: DataFrame) -> DataFrame:
         """Signatures of the usable rows only; NULL and all-zero vectors are skipped."""
@@ -154,8 +154,8 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     def with_mask(self, dataset: DataFrame, mask_col: str = "mask") -> DataFrame:
         """Hash the usable rows and add the signature packed into an int column."""
-        vec = F.col(self.getInputCol())
-        signed = dataset.where(usable(vec)).withColumn(self.getOutputCol(), self.signature(vec))
+        vec = self.getInputCol()
+        signed = dataset.where(usable(F.col(vec))).withColumn(self.getOutputCol(), self.signature(vec))
         return signed.withColumn(mask_col, self.signature_mask(F.col(self.getOutputCol())))
 
     def similarity_join(self, left: DataFrame, right: DataFrame | None, threshold: float, id_col: str,
@@ -186,21 +186,25 @@ class CosineLSHModel(Model, _CosineLSHParams):
                 .select("id_a", "id_b", "distance",
                         signature_distance(F.col("_ma"), F.col("_mb"), bits).alias("signature_distance")))
 
-    def nearest(self, dataset: DataFrame, key: Column, k: int, id_col: str,
+    def nearest(self, dataset: DataFrame, key: DataFrame, k: int, id_col: str,
                 num_tables: int | None = None) -> DataFrame:
-        """Up to ``k`` rows closest to the ``key`` vector among those sharing a bucket with it.
+        """Up to ``k`` rows closest to the key vector among those sharing a bucket with it.
 
-        ``key`` is a dense vector column expression (a literal or a one-row scalar is
-        typical). One scan, one per-task top-k: ``rank, id, distance``.
+        ``key`` is a one-row DataFrame holding the key vector in the input column; it
+        is hashed and broadcast beside every row of one scan, followed by a per-task
+        top-k: ``rank, id, distance``.
         """
         from quarry.functions.vectors import cosine_distance
         from quarry.operators.rows import top_k
 
         tables = num_tables or self.getNumHashTables()
+        vec = self.getInputCol()
         signed = self.with_mask(dataset)
-        key_mask = self.signature_mask(self.signature(key))
-        cands = signed.where(shares_bucket(F.col("mask"), key_mask, tables, self.getBitsPerTable()))
-        dist = cands.select(F.col(id_col), cosine_distance(F.col(self.getInputCol()), key).alias("distance"))
+        probe = self.with_mask(key).select(F.lit(0).alias("_k"), F.col("mask").alias("_key_mask"),
+                                           F.col(vec).alias("_key_vec"))
+        with_key = signed.withColumn("_k", F.lit(0)).join(F.broadcast(probe), "_k")
+        cands = with_key.where(shares_bucket(F.col("mask"), F.col("_key_mask"), tables, self.getBitsPerTable()))
+        dist = cands.select(F.col(id_col), cosine_distance(F.col(vec), F.col("_key_vec")).alias("distance"))
         return top_k(dist, [F.col("distance").asc(), F.col(id_col).asc()], k).select("rank", id_col, "distance")
 
     # ------------------------------------------------------------ persistence
@@ -246,10 +250,8 @@ def signature_distance(mask_a: Column, mask_b: Column, num_bits: int) -> Column:
     return F.bit_count(diff).cast("double") / F.lit(float(num_bits))
 
 
-def _signed_sum(vec: Column, plane: list[float]) -> Column:
-    """``sum(sign_j * x[j])`` unrolled into one expression over a dense vector."""
-    total = F.lit(0.0)
-    for j, sign in enumerate(plane):
-        term = F.get(vec, j)
-        total = total + term if sign > 0 else total - term
-    return total
+def _signed_sum_sql(vec: str, plane: list[float]) -> str:
+    """``sum(sign_j * x[j])`` unrolled into one SQL expression over a dense vector column."""
+    name = "`" + vec.replace("`", "``") + "`"
+    terms = "".join(f" {'+' if sign > 0 else '-'} {name}[{j}]" for j, sign in enumerate(plane))
+    return f"(0D{terms})"

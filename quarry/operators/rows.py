@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import TWO_POW_32, h32
-from quarry.session import cut_lineage
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,9 +29,13 @@ def with_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_num
     """Add dense, repeatable 1-based row numbers in the order of ``order_by``.
 
     ``order_by`` must be a total order (unique). The rows are range-partitioned and
-    sorted, materialised once in the shared checkpoint folder so that both passes
-    see identical partitions, counted per partition, and numbered as the partition's
-    offset plus the position inside it. No step gathers the rows in one task.
+    sorted; each row's number is its partition's offset (the row counts of all
+    earlier partitions) plus its position inside the partition. Counts and numbering
+    read the same range-partitioned exchange within one plan, so they see identical
+    partitions, and a recomputed partition (after a lost executor) is identical too:
+    the range bounds are fixed in the plan and the sort is total. No step gathers the
+    rows in one task; only the per-partition counts (one row per partition) meet in
+    one small window.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,10 +43,8 @@ def with_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_num
                .sortWithinPartitions(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
-    ordered = cut_lineage(ordered)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
                                           F.min("_mono").alias("_first"))
-    # One row per partition: a tiny table, so an ordered window over it is cheap.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
     numbered = ordered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")

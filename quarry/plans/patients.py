@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -30,11 +30,25 @@ LEARNING_RATE = 0.01
 log = logging.getLogger(__name__)
 
 
-def parse_feature_line(line) -> "F.Column":
-    """The line's numbers as ``array<double>`` when it holds exactly 10 of them, else NULL."""
-    values = F.transform(F.split(line, ",", -1), lambda f: parse_number(f, FIELD_BLANKS))
-    ok = (F.size(values) == NUM_FEATURES) & F.forall(values, lambda v: v.isNotNull())
-    return F.when(ok, values)
+# One feature field: a number with optional blanks around it.
+_FIELD = r"[ \t\r\n]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*"
+# A valid feature line: exactly ten such fields separated by commas.
+FEATURE_LINE_PATTERN = "^" + _FIELD + "(," + _FIELD + "){" + str(NUM_FEATURES - 1) + "}$"
+
+
+def parse_feature_line(line: Column) -> Column:
+    """The line's numbers as ``array<double>`` when it holds exactly 10 of them, else NULL.
+
+    One anchored regular expression validates the whole line; the fields are then
+    known to be numbers and are cast directly, with a check that none overflowed.
+    """
+    fields = F.split(line, ",", -1)
+    values = [F.btrim(F.get(fields, j), F.lit(FIELD_BLANKS)).cast("double") for j in range(NUM_FEATURES)]
+    finite = None
+    for v in values:
+        ok = F.abs(v) < F.lit(float("inf"))
+        finite = ok if finite is None else (finite & ok)
+    return F.when(line.rlike(FEATURE_LINE_PATTERN), F.when(finite, F.array(*values)))
 
 
 def parsed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +171,14 @@ def patient_holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of always predicting the training mean label."""
     rows = split_rows(spark, data_dir)
-    train_mean = rows.where(F.col("split") == "train").agg(F.avg("label")).scalar()
-    score = rows.where(F.col("split") == "test").agg(rmse(F.col("label"), train_mean).alias("rmse"))
-    return score.select(train_mean.alias("train_mean"), "rmse")
+    train_mean = (rows.where(F.col("split") == "train").agg(F.avg("label").alias("train_mean"))
+                  .withColumn("_k", F.lit(0)))
+    # The training mean is one row, broadcast beside every test row.
+    test = rows.where(F.col("split") == "test").withColumn("_k", F.lit(0))
+    scored = train_mean.join(test.join(F.broadcast(train_mean), "_k")
+                             .groupBy("_k").agg(rmse(F.col("label"), F.col("train_mean")).alias("rmse")),
+                             "_k", "left")
+    return scored.select("train_mean", "rmse")
 
 
 def patient_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import to_sparse
 from quarry.operators import neighbors as nb
-from quarry.operators.lsh import CosineLSH, CosineLSHModel, usable
+from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, usable
 from quarry.operators.rows import keyed_split, top_k
 from quarry.operators.similarity import cosine_join
 from quarry.session import fresh_dir
@@ -41,9 +41,7 @@ def fit_model(vectors: DataFrame, tables: int = MODEL_TABLES, seed: int = SEED)
 
 def hashed(vectors: DataFrame, model: CosineLSHModel) -> DataFrame:
     """Vectors with ``signature``, packed ``mask`` and sparse ``sparse`` columns."""
-    signed = model.transform(vectors)
-    return (signed.withColumn("mask", model.signature_mask(F.col("signature")))
-            .withColumn("sparse", to_sparse(F.col("features"))))
+    return model.with_mask(vectors).withColumn("sparse", to_sparse(F.col("features")))
 
 
 def vector_lsh_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +116,26 @@ def candidate_pair_count(masks: DataFrame, num_tables: int) -> DataFrame:
 
 
 def vector_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of exact close pairs the three-table join finds, and share of pairs it compares."""
+    """Share of exact close pairs the three-table join finds, and share of pairs it compares.
+
+    The exact close pairs are computed once; one aggregation counts them and those
+    that also share a bucket (the hashed join's answer).
+    """
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors, JOIN_TABLES)
-    counts = candidate_pair_count(hashed(vectors, model), JOIN_TABLES)
-    exact = close_pairs(vectors, PAIR_DISTANCE).agg(F.count(F.lit(1))).scalar()
-    found = lsh_similarity_join(vectors, model, JOIN_TABLES, PAIR_DISTANCE).agg(F.count(F.lit(1))).scalar()
-    return counts.select(
-        "all_pairs", "candidate_pairs", exact.alias("exact_pairs"), found.alias("found_pairs"),
-        F.try_divide(found.cast("double"), exact).alias("recall"),
+    masks = model.with_mask(vectors).select("vec_id", "mask")
+    counts = candidate_pair_count(masks, JOIN_TABLES).withColumn("_k", F.lit(0))
+    a = masks.select(F.col("vec_id").alias("vec_id_a"), F.col("mask").alias("_ma"))
+    b = masks.select(F.col("vec_id").alias("vec_id_b"), F.col("mask").alias("_mb"))
+    pairs = close_pairs(vectors, PAIR_DISTANCE).join(a, "vec_id_a").join(b, "vec_id_b")
+    found = pairs.agg(
+        F.count(F.lit(1)).alias("exact_pairs"),
+        F.count(F.when(shares_bucket(F.col("_ma"), F.col("_mb"), JOIN_TABLES), 1)).alias("found_pairs"),
+    ).withColumn("_k", F.lit(0))
+    both = counts.join(found, "_k")
+    return both.select(
+        "all_pairs", "candidate_pairs", "exact_pairs", "found_pairs",
+        F.try_divide(F.col("found_pairs").cast("double"), F.col("exact_pairs")).alias("recall"),
         F.try_divide(F.col("candidate_pairs").cast("double"), F.col("all_pairs")).alias("candidate_share"))
 
 
@@ -134,13 +143,12 @@ def vector_lsh_nearest(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """The ``k`` nearest vectors to the key vector among those sharing a bucket with it.
 
     The key is the usable vector with the smallest id; candidates share a bucket with
-    it in one of three one-bit tables. The key (one vector) is fetched once and
-    inlined, then one scan with a per-task top-k answers the query.
+    it in one of three one-bit tables. The key row is broadcast beside one scan of
+    the vectors, and a per-task top-k answers the query.
     """
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors, JOIN_TABLES)
-    key_row = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features").first()
-    key = F.array(*[F.lit(float(x)) for x in key_row["features"]])
+    key = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features")
     return model.nearest(vectors, key, k, "vec_id")
 
 
