@@ -186,25 +186,27 @@ class CosineLSHModel(Model, _CosineLSHParams):
                 .select("id_a", "id_b", "distance",
                         signature_distance(F.col("_ma"), F.col("_mb"), bits).alias("signature_distance")))
 
-    def nearest(self, dataset: DataFrame, key: DataFrame, k: int, id_col: str,
+    def nearest(self, dataset: DataFrame, key: list[float], k: int, id_col: str,
                 num_tables: int | None = None) -> DataFrame:
-        """Up to ``k`` rows closest to the key vector among those sharing a bucket with it.
+        """Up to ``k`` rows closest to the ``key`` vector among those sharing a bucket with it.
 
-        ``key`` is a one-row DataFrame holding the key vector in the input column; it
-        is hashed and broadcast beside every row of one scan, followed by a per-task
-        top-k: ``rank, id, distance``.
+        The key is one vector, inlined as a literal; its bucket bits are computed on
+        the driver from the planes. One scan and a per-task top-k: ``rank, id, distance``.
         """
         from quarry.functions.vectors import cosine_distance
         from quarry.operators.rows import top_k
 
+        if len(key) != self.dimension:
+            raise ValueError(f"key has {len(key)} values, the model expects {self.dimension}")
         tables = num_tables or self.getNumHashTables()
-        vec = self.getInputCol()
+        key_mask = 0
+        for p, plane in enumerate(self.planes):
+            if sum(x * s for x, s in zip(key, plane)) >= 0:
+                key_mask |= 1 << p
+        key_vec = F.expr("array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in key) + ")")
         signed = self.with_mask(dataset)
-        probe = self.with_mask(key).select(F.lit(0).alias("_k"), F.col("mask").alias("_key_mask"),
-                                           F.col(vec).alias("_key_vec"))
-        with_key = signed.withColumn("_k", F.lit(0)).join(F.broadcast(probe), "_k")
-        cands = with_key.where(shares_bucket(F.col("mask"), F.col("_key_mask"), tables, self.getBitsPerTable()))
-        dist = cands.select(F.col(id_col), cosine_distance(F.col(vec), F.col("_key_vec")).alias("distance"))
+        cands = signed.where(shares_bucket(F.col("mask"), F.lit(key_mask), tables, self.getBitsPerTable()))
+        dist = cands.select(F.col(id_col), cosine_distance(F.col(self.getInputCol()), key_vec).alias("distance"))
         return top_k(dist, [F.col("distance").asc(), F.col(id_col).asc()], k).select("rank", id_col, "distance")
 
     # ------------------------------------------------------------ persistence

@@ -162,7 +162,7 @@ def top_artists_per_tag(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return top.select("tag", "rank", "mbid", "artist_lastfm", "listeners_lastfm")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _DISTINCT_ARTISTS = "(SELECT DISTINCT * FROM artists)"
 

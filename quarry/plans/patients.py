@@ -192,7 +192,7 @@ def patient_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("feature", n.alias("n"), "mean", "variance"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _NUM = r"regexp_full_match({f}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({f} AS DOUBLE))"
 _T = "trim({}, ' ' || chr(9) || chr(13) || chr(10))"

@@ -95,7 +95,7 @@ def price_file_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     return preview.select("position", "line_id", "file_name", "line_no", "line")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _PRICE_VALUES = r"""(SELECT line_id, file_name, line_no, line,
     CASE WHEN regexp_full_match(trim(line, ' ' || chr(9) || chr(13)),

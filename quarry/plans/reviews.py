@@ -141,7 +141,7 @@ def review_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.join(groups, "_digest").select("review_id", "group_id", "group_size")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _DISTINCT_REVIEWS = "(SELECT DISTINCT * FROM reviews)"
 _H = "('0x' || substr(md5({}), 1, 8))::BIGINT"

@@ -150,7 +150,7 @@ def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: f
             .select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "similarity"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _CLEAN = r"""(SELECT review_id, list_filter(string_split(regexp_replace(lower(review), '[^a-z0-9 ]', '', 'g'), ' '),
                                           lambda x: x <> '') AS toks

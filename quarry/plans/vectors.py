@@ -124,15 +124,18 @@ def vector_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors, JOIN_TABLES)
     masks = model.with_mask(vectors).select("vec_id", "mask")
-    counts = candidate_pair_count(masks, JOIN_TABLES).withColumn("_k", F.lit(0))
+    counts = candidate_pair_count(masks, JOIN_TABLES)
+    # The candidate counts are one cheap row, read as a struct-valued scalar.
+    cp = counts.select(F.struct("all_pairs", "candidate_pairs").alias("c")).scalar()
     a = masks.select(F.col("vec_id").alias("vec_id_a"), F.col("mask").alias("_ma"))
     b = masks.select(F.col("vec_id").alias("vec_id_b"), F.col("mask").alias("_mb"))
     pairs = close_pairs(vectors, PAIR_DISTANCE).join(a, "vec_id_a").join(b, "vec_id_b")
     found = pairs.agg(
         F.count(F.lit(1)).alias("exact_pairs"),
         F.count(F.when(shares_bucket(F.col("_ma"), F.col("_mb"), JOIN_TABLES), 1)).alias("found_pairs"),
-    ).withColumn("_k", F.lit(0))
-    both = counts.join(found, "_k")
+    )
+    both = found.select(cp.getField("all_pairs").alias("all_pairs"),
+                        cp.getField("candidate_pairs").alias("candidate_pairs"), "exact_pairs", "found_pairs")
     return both.select(
         "all_pairs", "candidate_pairs", "exact_pairs", "found_pairs",
         F.try_divide(F.col("found_pairs").cast("double"), F.col("exact_pairs")).alias("recall"),
@@ -143,13 +146,13 @@ def vector_lsh_nearest(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """The ``k`` nearest vectors to the key vector among those sharing a bucket with it.
 
     The key is the usable vector with the smallest id; candidates share a bucket with
-    it in one of three one-bit tables. The key row is broadcast beside one scan of
-    the vectors, and a per-task top-k answers the query.
+    it in one of three one-bit tables. The key (one vector) is fetched once and
+    inlined as a literal; one scan with a per-task top-k answers the query.
     """
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors, JOIN_TABLES)
-    key = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features")
-    return model.nearest(vectors, key, k, "vec_id")
+    key_row = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features").first()
+    return model.nearest(vectors, list(key_row["features"]), k, "vec_id")
 
 
 # ---------------------------------------------------------------- neighbour prediction
@@ -194,7 +197,7 @@ def vector_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("num_tables", "threshold", "rmse", "coverage")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _H = "('0x' || substr(md5({}), 1, 8))::BIGINT"
 

@@ -2,10 +2,11 @@
 
 Each job reads new Parquet files of a feed folder as a stream, keeps its running
 state in Spark's state store and writes to a target table; the checkpoint folder
-makes a stop and restart neither lose nor repeat input. Re-delivered copies are
-dropped with ``dropDuplicatesWithinWatermark`` on the feed's event time: copies
-are identical, so they carry the same event time, and the watermark lets the
-de-duplication state expire instead of growing forever.
+makes a stop and restart neither lose nor repeat input. Re-delivered reviews are
+dropped with ``dropDuplicatesWithinWatermark`` on their arrival time: copies are
+identical, so they share it, the feed arrives in that order, and the watermark lets
+the de-duplication state expire instead of growing forever. Partial price
+summaries have no arrival order, so their de-duplication keeps every chunk id.
 
 Sinks are idempotent per micro-batch: file sinks commit through their own log,
 and ``foreachBatch`` sinks either overwrite a batch-numbered folder or replace a
@@ -179,12 +180,14 @@ def merged_partials_running(partials: DataFrame, table: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep one merged ``(n, mean, variance)`` of streamed partial summaries in ``table``.
 
-    Re-sent summaries are dropped by ``chunk_id`` (copies share ``sent_at``). The
-    state is three running sums over valid summaries, ``N = sum(n)``,
+    Re-sent summaries are dropped by ``chunk_id``. Summaries carry no arrival-order
+    promise, so no watermark is used: the de-duplication state keeps every chunk id
+    seen (keys only), and a copy arriving any time later still counts once. The
+    merge state is three running sums over valid summaries, ``N = sum(n)``,
     ``S = sum(n * mean)`` and ``Q = sum(n * (variance + mean^2))``, from which
     ``M = S / N`` and ``V = Q / N - M^2``.
     """
-    distinct = partials.withWatermark("sent_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["chunk_id"])
+    distinct = partials.dropDuplicates(["chunk_id"])
     valid = (F.col("n") > 0) & F.col("mean").isNotNull() & F.col("variance").isNotNull()
     n = F.when(valid, F.col("n")).otherwise(F.lit(0))
     sums = distinct.agg(

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python brute force on the tables."""
+"""Queries without result SQL, checked against plain-Python brute force on the tables."""
 
 from __future__ import annotations
 

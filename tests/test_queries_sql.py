@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL returns on the tables."""
+"""Every query that has result SQL returns exactly what the SQL returns on the tables."""
 
 from __future__ import annotations
 
