@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import TWO_POW_32, h32
+from quarry.functions.hashing import TWO_POW_32, h32, keyed_fraction
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,8 +66,7 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], fraction: float = 0.8,
 
 def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int, salt: str = "sample") -> DataFrame:
     """Rows whose ``h(salt:seed:key)`` falls below ``fraction * 2^32``: a repeatable sample."""
-    label = F.concat(F.lit(f"{salt}:{seed}:"), F.col(key).cast("string"))
-    return df.where(h32(label) < F.lit(fraction * TWO_POW_32))
+    return df.where(keyed_fraction(salt, seed, key, fraction))
 
 
 def keyed_split(df: DataFrame, key: str, weights: Sequence[float], seed: int,

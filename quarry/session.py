@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
@@ -55,13 +55,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
-
-    Used where later steps must see exactly the same partitions (row numbering)
-    and must survive the loss of an executor.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
