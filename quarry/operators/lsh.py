@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from quarry.functions.hashing import h32_py
-from quarry.functions.vectors import nnz
 
 
 class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed):
@@ -46,8 +45,8 @@ class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed):
 
 
 def usable(vec: Column) -> Column:
-    """A vector that can be hashed: not NULL and not all zeros."""
-    return vec.isNotNull() & (nnz(vec) > 0)
+    """A vector that can be hashed: not NULL and not all zeros (stops at the first non-zero)."""
+    return vec.isNotNull() & F.exists(vec, lambda x: x != 0.0)
 
 
 def draw_planes(seed: int, num_planes: int, dim: int) -> list[list[float]]:
