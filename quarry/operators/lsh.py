@@ -211,13 +211,13 @@ class CosineLSHModel(Model, _CosineLSHParams):
     # ------------------------------------------------------------ persistence
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write parameters (JSON) and planes (Parquet, one row per plane) under ``path``."""
+        """Write parameters (JSON) and planes (Parquet, one row per plane) under a new ``path``."""
         params = {"inputCol": self.getInputCol(), "outputCol": self.getOutputCol(),
                   "numHashTables": self.getNumHashTables(), "bitsPerTable": self.getBitsPerTable(),
                   "seed": self.getOrDefault(self.seed), "dimension": self.dimension}
         spark.createDataFrame([(json.dumps(params),)], "params string") \
-            .coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
-        self.planes_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/planes")
+            .coalesce(1).write.mode("errorifexists").text(f"{path}/metadata")
+        self.planes_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/planes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CosineLSHModel":

@@ -50,7 +50,7 @@ def price_file_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_result(df: DataFrame, out: str | None, name: str) -> DataFrame:
     spark = df.sparkSession
     path = out or fresh_dir(spark, name)
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -75,5 +75,5 @@ def attach_labels(features: DataFrame, targets: DataFrame, key: str = "row_id")
 
 
 def write_predictions(df: DataFrame, path: str) -> None:
-    """Write one keyed prediction row per line as CSV with a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write one keyed prediction row per line as CSV with a header, into a new folder."""
+    df.write.mode("errorifexists").option("header", True).csv(path)

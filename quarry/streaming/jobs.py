@@ -9,8 +9,9 @@ the de-duplication state expire instead of growing forever. Partial price
 summaries have no arrival order, so their de-duplication keeps every chunk id.
 
 Sinks are idempotent per micro-batch: file sinks commit through their own log,
-and ``foreachBatch`` sinks either overwrite a batch-numbered folder or replace a
-small summary table, so a re-executed batch writes the same output again.
+and ``foreachBatch`` sinks write batch-numbered folders (appended rows, or a complete
+summary snapshot read back as the newest one), so a re-executed batch rewrites only
+its own output.
 
 The ``*_stream`` query functions run a job to completion over the feed
 (``availableNow``) and return the target table.
@@ -49,12 +50,24 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite(path: str):
+def _snapshot(path: str):
+    """A micro-batch sink that writes the complete current result as snapshot ``batch=<id>``.
+
+    A batch re-run after a failure rewrites only its own snapshot; readers take the
+    newest one (:func:`read_summary`).
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={epoch_id:012d}")
     return write
 
 
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete summary written by a snapshot sink."""
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("batch")).scalar()
+    return table.where(F.col("batch") == newest).drop("batch")
+
+
 # ---------------------------------------------------------------- artist feed
 
 def load_artist_stream(lines: DataFrame, catalog: str, quarantine: str, checkpoint: str,
@@ -118,7 +131,7 @@ def hotel_summary_stream(reviews: DataFrame, table: str, checkpoint: str,
     summary = distinct_review_stream(reviews).groupBy("hotel_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
         F.avg("rating").alias("mean_rating"), F.var_pop("rating").alias("var_rating"))
-    writer = (summary.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    writer = (summary.writeStream.outputMode("complete").foreachBatch(_snapshot(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -130,7 +143,7 @@ def hotel_rating_stream(spark: SparkSession, data_dir: str, target: str | None =
     schema = _table_schema(spark, data_dir, "reviews")
     _run(hotel_summary_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
                               f"{root}/table", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return read_summary(spark, f"{root}/table")
 
 
 def document_frequency_stream(reviews: DataFrame, table: str, checkpoint: str,
@@ -139,7 +152,7 @@ def document_frequency_stream(reviews: DataFrame, table: str, checkpoint: str,
     words = distinct_review_stream(reviews).select(
         F.explode(F.array_distinct(clean_tokens(F.col("review")))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -151,7 +164,7 @@ def review_document_frequency_stream(spark: SparkSession, data_dir: str, target:
     schema = _table_schema(spark, data_dir, "reviews")
     _run(document_frequency_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
                                    f"{root}/table", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return read_summary(spark, f"{root}/table")
 
 
 # ---------------------------------------------------------------- prices
@@ -161,7 +174,7 @@ def price_moments_running(lines: DataFrame, table: str, checkpoint: str,
     """Keep per-file count, mean and population variance of numeric price lines in ``table``."""
     summary = with_values(lines).groupBy("file_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-    writer = (summary.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    writer = (summary.writeStream.outputMode("complete").foreachBatch(_snapshot(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -173,7 +186,7 @@ def price_moments_stream(spark: SparkSession, data_dir: str, target: str | None
     schema = _table_schema(spark, data_dir, "price_lines")
     _run(price_moments_running(read_feed(spark, data_dir, "price_lines.parquet", schema),
                                f"{root}/table", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return read_summary(spark, f"{root}/table")
 
 
 def merged_partials_running(partials: DataFrame, table: str, checkpoint: str,
@@ -199,8 +212,7 @@ def merged_partials_running(partials: DataFrame, table: str, checkpoint: str,
         total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
         mean = F.when(total > 0, F.col("weighted") / total)
         var = F.when(total > 0, F.greatest(F.col("squares") / total - mean * mean, F.lit(0.0)))
-        batch.select(total.alias("n"), mean.alias("mean"), var.alias("variance")) \
-             .write.mode("overwrite").parquet(table)
+        _snapshot(table)(batch.select(total.alias("n"), mean.alias("mean"), var.alias("variance")), epoch_id)
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -214,4 +226,4 @@ def price_partials_stream_merge(spark: SparkSession, data_dir: str, target: str
     schema = _table_schema(spark, data_dir, "price_partials")
     _run(merged_partials_running(read_feed(spark, data_dir, "price_partials.parquet", schema),
                                  f"{root}/table", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return read_summary(spark, f"{root}/table")

@@ -57,7 +57,7 @@ def test_hotel_summary_restart_does_not_double_count(spark, tmp_path):
     jobs._run(jobs.hotel_summary_stream(_feed(spark, feed, schema), table, ckpt))
     _write_batches(spark, feed + "/more", [b2], schema)
     jobs._run(jobs.hotel_summary_stream(_feed(spark, feed, schema), table, ckpt))
-    rows = {r["hotel_id"]: r for r in spark.read.parquet(table).collect()}
+    rows = {r["hotel_id"]: r for r in jobs.read_summary(spark, table).collect()}
     assert rows[10]["reviews"] == 2 and rows[10]["rated"] == 2
     assert rows[10]["mean_rating"] == pytest.approx(4.0) and rows[10]["var_rating"] == pytest.approx(1.0)
     assert rows[11]["reviews"] == 1 and rows[11]["rated"] == 0 and rows[11]["mean_rating"] is None
@@ -72,7 +72,7 @@ def test_partials_merge_drops_copies_across_batches(spark, tmp_path):
     _write_batches(spark, feed, [b1, b2], schema)
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     jobs._run(jobs.merged_partials_running(_feed(spark, feed, schema), table, ckpt))
-    row = spark.read.parquet(table).first()
+    row = jobs.read_summary(spark, table).first()
     assert row["n"] == 3 and row["mean"] == pytest.approx(1.0) and row["variance"] == pytest.approx(2.0)
 
 
@@ -83,7 +83,7 @@ def test_price_moments_stream_equals_batch(spark, tmp_path):
         lines.where(F.pmod(F.col("line_id"), F.lit(3)) == part).coalesce(1).write.parquet(f"{feed}/p{part}")
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     jobs._run(jobs.price_moments_running(_feed(spark, feed, lines.schema), table, ckpt))
-    got = {r["file_name"]: r for r in spark.read.parquet(table).collect()}
+    got = {r["file_name"]: r for r in jobs.read_summary(spark, table).collect()}
     want = {r["file_name"]: r for r in prices.file_moments(lines).collect()}
     assert set(got) == set(want)
     for k, w in want.items():
