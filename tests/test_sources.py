@@ -64,3 +64,20 @@ def test_write_predictions_round_trip(spark, tmp_path):
     files.write_predictions(df, str(tmp_path / "out"))
     back = spark.read.option("header", True).schema(df.schema).csv(str(tmp_path / "out"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_overwrite_table_replaces_through_snapshots(spark, tmp_path):
+    from quarry.sources.delimited import overwrite_table, read_latest
+    target = str(tmp_path / "t")
+    overwrite_table(spark.createDataFrame([(1,), (2,)], "x int"), target)
+    second = overwrite_table(spark.createDataFrame([(3,)], "x int"), target)
+    assert [r["x"] for r in second.collect()] == [3]
+    assert [r["x"] for r in read_latest(spark, target).collect()] == [3]
+    assert len(list((tmp_path / "t").glob("snapshot=*"))) == 2
+
+
+def test_one_shot_outputs_refuse_existing_paths(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2.0, 2.5)], "row_no long, label double, prediction double")
+    files.write_predictions(df, str(tmp_path / "p"))
+    with pytest.raises(Exception):
+        files.write_predictions(df, str(tmp_path / "p"))
