@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, decontaminate, language_id, minhash_dedup, secret_scan, token_counts
+from quarry.llm import (byte_bpe, decontaminate, hidden_markov, language_id, minhash_dedup, secret_scan,
+                        token_counts)
 from quarry.tables import read_table
 
 
@@ -66,3 +67,10 @@ def token_digests(docs: DataFrame) -> DataFrame:
     return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under word frequencies and under a hidden Markov model; a tenth is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = hidden_markov.score(docs, docs.where(~in_fold(10, 0)))
+    return scores.select("doc_id", in_fold(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
