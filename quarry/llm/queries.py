@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, decontaminate, hidden_markov, language_id, minhash_dedup, secret_scan,
+from quarry.llm import (byte_bpe, decontaminate, embedding_dedup, hidden_markov, language_id, minhash_dedup, secret_scan,
                         token_counts)
 from quarry.tables import read_table
 
@@ -74,3 +74,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = hidden_markov.score(docs, docs.where(~in_fold(10, 0)))
     return scores.select("doc_id", in_fold(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine similarity of 0.9 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
