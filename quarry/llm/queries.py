@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, decontaminate, embedding_dedup, hidden_markov, language_id, minhash_dedup, secret_scan,
-                        token_counts)
+from quarry.llm import (byte_bpe, decontaminate, embedding_dedup, hidden_markov, html_extract, language_id,
+                        minhash_dedup, secret_scan, token_counts)
 from quarry.tables import read_table
 
 
@@ -79,3 +79,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine similarity of 0.9 or more."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html_extract.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
