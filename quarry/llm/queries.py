@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (byte_bpe, decontaminate, embedding_dedup, hidden_markov, html_extract, language_id,
-                        minhash_dedup, secret_scan, token_counts)
+                        minhash_dedup, secret_scan, substring_dedup, token_counts)
 from quarry.tables import read_table
 
 
@@ -84,3 +84,9 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return html_extract.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many repeat an earlier document's passage, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
