@@ -12,28 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, minhash_dedup, queries, secret_scan
-from quarry.llm.tables import written
+from quarry.llm import byte_bpe, decontaminate, language_id, minhash_dedup, queries, secret_scan
+from quarry.llm.tables import drop_keys, written
 from quarry.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any learned language; the others get the language found as ``lang``."""
-    found = language_id.identify(docs, language_id.fit_profiles(docs)).select("doc_id", "lang_pred")
-    known = written(found.where(F.col("lang_pred") != language_id.UNKNOWN).dropDuplicates(["doc_id"]), "languages")
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without text in any learned language."""
+    found = language_id.identify(docs, language_id.fit_profiles(docs))
+    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
+    return drop_keys(docs, written(rejected, "unknown-language"), "doc_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest doc_id, of each group of near duplicates."""
-    copies = written(minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return drop_keys(docs, written(copies, "copies"), "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return drop_keys(docs, written(leaks, "leaks"), "doc_id")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token identifiers of each document, with their number."""
-    ranks = queries.byte_bpe.read_ranks(queries.vocabulary("byte_bpe_multi_50k.tiktoken"))
-    return queries.byte_bpe.encode(docs, ranks).select(
+    ranks = byte_bpe.read_ranks(queries.vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.encode(docs, ranks).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -9,8 +9,8 @@ concentrates around the Jaccard similarity.
 
 Documents with equal sets are one from the start. Of those that agree in a band of
 coordinates, each is first compared with the smallest only. That joins most of a large
-group of copies without listing its pairs. What is left in a band with several components
-is compared by sketch in blocks of bounded size, and every link is confirmed on full sets.
+group of copies without listing its pairs. Where several components are left in a band, they
+are compared in blocks of bounded size. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ from quarry.llm.tables import keep_keys, written
 from quarry.llm.words import mix, scan_words, split_batches, window_codes
 
 COORDINATES, BANDS = 128, 32
-#: Pairs whose sketches agree in fewer coordinates than this share of the threshold can't reach it but with a chance of about 1e-5.
-SKETCH_SLACK = 0.78
-BLOCK = 2048
+#: Documents of a bucket that are compared at once.
+BLOCK = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +68,7 @@ def sketch(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, set size, 128-bit set print (a, b), band values and one byte per coordinate of every document."""
+    """doc_id, set size, 128-bit set print (a, b) and band values of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in split_batches(b)):
             codes, first = shingle_sets(batch.column(1), size)
@@ -83,61 +82,75 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array(np.diff(first)), "a": prints[0], "b": prints[1],
                 "bands": pa.ListArray.from_arrays(np.arange(0, band.size + 1, BANDS, dtype=np.int32),
-                                                  pa.array(band.view(np.int64).ravel())),
-                "sketch": pa.array([r.tobytes() for r in (values >> np.uint64(8)).astype(np.uint8)], pa.binary())})
+                                                  pa.array(band.view(np.int64).ravel()))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, a long, b long, bands array<long>, sketch binary")
+        run, "doc_id long, n_shingles long, a long, b long, bands array<long>")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Shingle sets (doc_id, codes) of the documents in ``ids``, as a written table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in split_batches(b)):
             codes, first = shingle_sets(batch.column(1), size)
             yield pa.record_batch({"doc_id": batch.column(0), "codes": pa.ListArray.from_arrays(
                 first.astype(np.int32), pa.array(codes.view(np.int64)))})
 
-    pairs = written(pairs, "pairs")
-    nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes")
-    sets = written(keep_keys(docs.select("doc_id", "text"), nodes, "doc_id").mapInArrow(
+    ids = written(ids.select("doc_id").distinct(), "nodes")
+    return written(keep_keys(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(
         run, "doc_id long, codes array<long>").dropDuplicates(["doc_id"]), "sets")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
+    pairs = written(pairs, "pairs")
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def leftover_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket and have sketches that allow a link.
+def links_between(table: pa.Table, percent: int) -> pa.Table:
+    """Links between different components of a pair of blocks, one for each document and component.
 
-    ``members`` has bucket, doc_id, component and sketch. A bucket is compared in pairs of
-    blocks; a pair of documents is returned for the first band that it shares only.
+    Every such link has an end outside the largest component, so only those documents are
+    compared with all others, by marking their shingles.
+    """
+    ids, part, own = (table[c].to_numpy() for c in ("doc_id", "component", "own"))
+    i, j = table["i"][0].as_py(), table["j"][0].as_py()
+    sets = table["codes"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    names, counts = np.unique(part, return_counts=True)
+    marked = np.zeros(len(shingles), bool)
+    links = []
+    for x in np.flatnonzero(part != names[counts.argmax()]):
+        marked[shingles[first[x]:first[x + 1]]] = True
+        shared = np.add.reduceat(marked[shingles], first[:-1], dtype=np.int64)
+        marked[shingles[first[x]:first[x + 1]]] = False
+        close = (100 * shared >= percent * (sizes + sizes[x] - shared)) & (part != part[x]) & ((own != own[x]) | (i == j))
+        links += [(ids[x], ids[y]) for y in np.flatnonzero(close)[np.unique(part[close], return_index=True)[1]]]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def leftover_links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between different components that share a bucket (``members``: bucket, doc_id, component).
+
+    Buckets of the same documents are compared once, large ones in pairs of blocks.
     """
-    kind = "a long, b long"
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                          F.max("component").alias("y")).where("x <> y")
-    sizes = written(sizes.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = members.join(sizes, "bucket").withColumn("own", own).withColumn(
+    mixed = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+                                           F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y").groupBy("who", "n").agg(F.min("bucket").alias("bucket")))
+    mixed = written(mixed.select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")), "mixed")
+    rows = written(members.join(mixed, "bucket"), "members")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, part, own = (table[c].to_numpy() for c in ("doc_id", "component", "own"))
-        marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
-        i, j = table["i"][0].as_py(), table["j"][0].as_py()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        a, b = [], []
-        for x in left:
-            y = right[(part[right] != part[x]) & ((ids[right] > ids[x]) if i == j else True)]
-            y = y[(marks[y] == marks[x]).sum(axis=1) >= SKETCH_SLACK * percent / 100 * COORDINATES]
-            a.append(np.full(len(y), ids[x]))
-            b.append(ids[y])
-        a, b = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return rows.groupBy("bucket", "i", "j").applyInArrow(compare, kind).distinct()
+    rows = rows.select("bucket", "doc_id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return rows.join(full_sets(docs, rows, size), "doc_id").groupBy("bucket", "i", "j").applyInArrow(
+        lambda table: links_between(table, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -151,19 +164,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """
     facts = written(describe(docs, size), "sketches")
     some = facts.where("n_shingles > 0")
-    sets = written(some.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
-                                             F.first("sketch").alias("sketch")), "distinct")
+    sets = written(some.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "distinct")
     buckets = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = buckets.join(centres, "bucket").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    centres = written(buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1"), "centres")
+    shared = written(buckets.join(centres, "bucket").select("bucket", "a", "doc_id"), "buckets")
+    stars = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     links = written(confirm(stars, docs, size, percent), "links")
     groups = connected_components(links)
-    members = (sets.select("doc_id", "sketch", F.explode("bands").alias("bucket")).join(centres.select("bucket"), "bucket")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    more = written(leftover_pairs(members, percent), "leftover")
+    members = shared.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    more = written(leftover_links(members, docs, size, percent), "more-links")
     if not more.isEmpty():
-        groups = connected_components(links.unionAll(confirm(more, docs, size, percent)))
+        groups = connected_components(links.unionAll(more))
     labels = written(sets.select("a", "b", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                      .select("a", "b", F.coalesce("component", "doc_id").alias("component_id")), "labels")
     found = some.select("doc_id", "n_shingles", "a", "b").join(labels, ["a", "b"]).drop("a", "b").unionAll(

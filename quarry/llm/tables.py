@@ -22,10 +22,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _bounded(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` occurs in ``keys``, a written table of distinct keys.
 
     Few keys are broadcast, so that ``df`` isn't shuffled; beyond ``BROADCAST_KEYS`` both
     sides are.
     """
-    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, column, "left_semi")
+    return df.join(_bounded(keys), column, "left_semi")
+
+
+def drop_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` doesn't occur in ``keys``; as ``keep_keys``."""
+    return df.join(_bounded(keys), column, "left_anti")
