@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import TWO_POW_32, h32, keyed_fraction
+from quarry.tables import written
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,21 +29,18 @@ def with_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_num
                     partitions: int | None = None) -> DataFrame:
     """Add dense, repeatable 1-based row numbers in the order of ``order_by``.
 
-    ``order_by`` must be a total order (unique). The rows are range-partitioned and
-    sorted; each row's number is its partition's offset (the row counts of all
-    earlier partitions) plus its position inside the partition. Counts and numbering
-    read the same range-partitioned exchange within one plan, so they see identical
-    partitions, and a recomputed partition (after a lost executor) is identical too:
-    the range bounds are fixed in the plan and the sort is total. No step gathers the
-    rows in one task; only the per-partition counts (one row per partition) meet in
-    one small window.
+    ``order_by`` must be a total order (unique). The rows are range-partitioned, sorted
+    and written once; each row's number is its partition's offset (the row counts of all
+    earlier partitions) plus its position inside the partition. Counting and numbering
+    read that one table. Two plans of the same exchange would each sample range bounds of
+    their own and disagree. Only the per-partition counts meet in one small window.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_by)
-               .sortWithinPartitions(*order_by)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id()))
+    ordered = written(df.repartitionByRange(n, *order_by)
+                      .sortWithinPartitions(*order_by)
+                      .withColumn("_part", F.spark_partition_id())
+                      .withColumn("_mono", F.monotonically_increasing_id()), "ordered-rows")
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
                                           F.min("_mono").alias("_first"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,8 +55,7 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], fraction: float = 0.8,
                   name: str = "split") -> DataFrame:
     """Label the first ``floor(fraction * n)`` rows in ``order_by`` order 'train', the rest 'test'."""
     numbered = with_row_number(df, order_by, "_rn")
-    total = numbered.select(F.count(F.lit(1)).alias("n"))
-    cut = F.floor(F.lit(fraction) * total.scalar())
+    cut = F.floor(F.lit(fraction) * numbered.agg(F.count(F.lit(1))).scalar())
     return (numbered
             .withColumn(name, F.when(F.col("_rn") <= cut, F.lit("train")).otherwise(F.lit("test")))
             .drop("_rn"))

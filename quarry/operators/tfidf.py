@@ -82,29 +82,37 @@ def tfidf(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: str = "co
     already computed (``word, idf``) can be passed in as ``idf``.
     """
     idf = idf if idf is not None else vocabulary_idf(docs, id_col, text, k)
-    tf = term_frequency(docs, id_col, text, mode)
-    return (tf.join(F.broadcast(idf.select("word", "idf")), "word")
-            .select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf")))
-
+    if mode not in ("count", "binary"):
+        raise ValueError(f"unknown term frequency mode: {mode}")
+    words = docs.select(id_col, F.explode(clean_tokens(F.col(text))).alias("word"))
+    found = words.join(F.broadcast(idf.select("word", "idf")), "word").groupBy(id_col, "word", "idf")
+    tf = found.agg((F.count(F.lit(1)) if mode == "count" else F.first(F.lit(1).cast("bigint"))).alias("tf"))
+    return tf.select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
-def tfidf_matrix(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: str = "count",
-                 fill: float | None = None) -> DataFrame:
-    """Wide TF-IDF: one row per document, one column per vocabulary word.
 
-    Cells are NULL where the word is absent (or ``fill``). The vocabulary is a bounded
-    list of ``k`` words and is passed to the pivot explicitly, so no job is spent
-    discovering the pivot values and the column order is stable (rank order).
-    """
+def collected_vocabulary(docs: DataFrame, id_col: str, text: str, k: int = 100) -> tuple[list[str], DataFrame]:
+    """The vocabulary's words in rank order, and their IDF as a local table of at most ``k`` rows."""
     vocab = vocabulary_idf(docs, id_col, text, k).orderBy(F.col("df").desc(), "word").collect()
-    words = [r["word"] for r in vocab]
-    # The collected vocabulary (at most k rows) is reused, so it is computed only once.
     idf = docs.sparkSession.createDataFrame([(r["word"], r["idf"]) for r in vocab], "word string, idf double")
-    long = tfidf(docs, id_col, text, k, mode, idf=idf)
+    return [r["word"] for r in vocab], idf
+
+
+def widen_tfidf(long: DataFrame, docs: DataFrame, id_col: str, words: list[str], fill: float | None = None) -> DataFrame:
+    """Wide TF-IDF: one row per document, one column per word, NULL (or ``fill``) where it is absent.
+
+    The words are passed to the pivot, so no job is spent on finding them and the columns
+    keep their order.
+    """
     wide = long.groupBy(id_col).pivot("word", words).agg(F.first("tf_idf"))
     out = docs.select(id_col).join(wide, id_col, "left")
-    if fill is not None:
-        out = out.fillna(fill, subset=words)
-    return out
+    return out if fill is None else out.fillna(fill, subset=words)
+
+
+def tfidf_matrix(docs: DataFrame, id_col: str, text: str, k: int = 100, mode: str = "count",
+                 fill: float | None = None) -> DataFrame:
+    """TF-IDF of the vocabulary words as a matrix (see :func:`widen_tfidf`)."""
+    words, idf = collected_vocabulary(docs, id_col, text, k)
+    return widen_tfidf(tfidf(docs, id_col, text, k, mode, idf=idf), docs, id_col, words, fill)
 
 
 # ---------------------------------------------------------------- hashed features

@@ -70,6 +70,42 @@ def artist_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def artist_feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why export lines were rejected: their field count, and whether they end inside an open quote.
+
+    An open quote tells a record that a line break inside a name has split from one that
+    was cut short between fields. Covers the plain exports and those with wrapped names.
+    """
+    width = len(CATALOG_SCHEMA.fields)
+    feeds = [delimited.data_lines(read_table(spark, data_dir, name)).select(
+        F.lit(name).alias("feed"), *LINE_KEYS, "line", F.size(delimited.raw_fields(F.col("_text"))).alias("field_count"),
+        delimited.ends_in_quotes(F.col("_text")).alias("open_quote")) for name in ("artist_feed", "artist_feed_wrapped")]
+    return feeds[0].unionAll(feeds[1]).where(F.col("field_count") != width)
+
+
+def artist_feed_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type of each column of each export file as its values suggest, to see files that depart from the schema.
+
+    The narrowest of bigint, double, boolean and string that fits all values; a column
+    without values is a string.
+    """
+    names = [f.name for f in CATALOG_SCHEMA.fields]
+    fields = delimited.data_lines(read_table(spark, data_dir, "artist_feed")).select(
+        "file_name", delimited.quoted_fields(F.col("_text")).alias("fields")).where(F.size("fields") == len(names))
+    values = fields.select("file_name", F.posexplode("fields").alias("position", "raw")).withColumn(
+        "value", F.when(F.col("raw") != "", F.col("raw")))
+    value = F.col("value")
+    kinds = {"bigint": value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
+             "double": value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+             "boolean": F.lower(value).isin("true", "false")}
+    found = values.groupBy("file_name", "position").agg(
+        F.count("value").alias("filled"), *[F.bool_and(fits).alias(kind) for kind, fits in kinds.items()])
+    kind = F.coalesce(*[F.when(F.col(k), F.lit(k)) for k in kinds], F.lit("string"))
+    return found.select("file_name", (F.col("position") + 1).alias("position"),
+                        F.element_at(F.array(*map(F.lit, names)), F.col("position") + 1).alias("column_name"),
+                        kind.alias("inferred_type"), "filled")
+
+
 # ---------------------------------------------------------------- popularity queries
 
 def most_scrobbled_artists(spark: SparkSession, data_dir: str) -> DataFrame:

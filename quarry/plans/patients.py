@@ -105,7 +105,7 @@ def patient_gradient_at_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_patients(spark: SparkSession, data_dir: str, steps: int = STEPS, lr: float = LEARNING_RATE):
     """Split once, fit on the training rows; returns ``(split rows, weights, bias)``."""
-    rows = split_rows(spark, data_dir).persist()
+    rows = split_rows(spark, data_dir)
     stats = linreg.sufficient_stats(rows.where(F.col("split") == "train"), "features", "label", NUM_FEATURES)
     weights, bias = linreg.fit_descent(stats, steps, lr)
     return rows, [float(w) for w in weights], bias
@@ -118,8 +118,7 @@ def _model_frame(spark: SparkSession, weights: list[float], bias: float) -> Data
 
 def patient_linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and bias after 1,000 descent steps at rate 0.01 on the training rows."""
-    rows, weights, bias = fit_patients(spark, data_dir)
-    rows.unpersist()
+    _, weights, bias = fit_patients(spark, data_dir)
     return _model_frame(spark, weights, bias)
 
 
@@ -146,7 +145,6 @@ def patient_holdout_regression(spark: SparkSession, data_dir: str, out: str | No
     saved = save_predictions(preds, out or fresh_dir(spark, "patient_predictions"))
     report = holdout_report(rows, preds, weights, bias).first()
     log.info("regression report: %s", report.asDict() if report else None)
-    rows.unpersist()
     return saved
 
 

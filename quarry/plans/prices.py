@@ -8,7 +8,7 @@ aggregation, so a huge file is still summarised by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_number
@@ -95,6 +95,20 @@ def price_file_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     return preview.select("position", "line_id", "file_name", "line_no", "line")
 
 
+def price_lines_preview_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price line with its value and its place from either end of the file.
+
+    Shows quarantined lines (without a value) in context. A file is one export of bounded
+    length, so its lines are numbered in one window.
+    """
+    lines = with_values(read_table(spark, data_dir, "price_lines"))
+    file = Window.partitionBy("file_name")
+    place = F.row_number().over(file.orderBy("line_no", "line_id")).cast("bigint")
+    return (lines.withColumn("from_start", place)
+            .withColumn("from_end", F.count(F.lit(1)).over(file) - F.col("from_start") + 1)
+            .select("line_id", "file_name", "line_no", "line", "value", "from_start", "from_end"))
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests
 
 _PRICE_VALUES = r"""(SELECT line_id, file_name, line_no, line,
@@ -104,6 +118,13 @@ _PRICE_VALUES = r"""(SELECT line_id, file_name, line_no, line,
          THEN TRY_CAST(trim(line, ' ' || chr(9) || chr(13)) AS DOUBLE) END AS value
   FROM price_lines)"""
 
+PRICE_LINES_PREVIEW_PARSED_SQL = f"""
+SELECT line_id, file_name, line_no, line, value,
+       row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS from_start,
+       row_number() OVER (PARTITION BY file_name ORDER BY line_no DESC, line_id DESC) AS from_end
+FROM {_PRICE_VALUES} p
+"""
+
 PRICE_LINES_PARSE_SQL = f"""
 SELECT line_id, file_name, line_no, value FROM {_PRICE_VALUES} p WHERE value IS NOT NULL
 """

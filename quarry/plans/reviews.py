@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import normalise_whitespace
 from quarry.operators.rows import distinct_by_key, keyed_sample, keyed_split, with_row_number
 from quarry.session import fresh_dir
-from quarry.tables import read_table
+from quarry.tables import read_table, written
 
 REVIEW_COLUMNS = ["review_id", "hotel_id", "posted_at", "loaded_at", "rating", "review"]
 SEED = 1337
@@ -125,20 +125,18 @@ def hotel_rating_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of two or more reviews whose texts match after normalising case and white space.
 
-    Texts are grouped by a SHA-256 digest of the normalised text, so the shuffles move
-    ``(review_id, digest)`` pairs, never the texts. Group sizes and smallest ids are
-    aggregated partially per task, so even a text shared by a large share of reviews
-    is handled by many tasks.
+    Texts are hashed where they are read, before re-delivered rows are dropped, so the
+    shuffles move ``(review_id, digest)`` pairs, never the texts. The groups are written,
+    so that adaptive execution can split the join of a text that many reviews share.
     """
-    reviews = distinct_reviews(spark, data_dir, ["review"])
     norm = normalise_whitespace(F.col("review"))
-    keyed = (reviews.select("review_id", norm.alias("_norm"))
-             .where(F.col("_norm").isNotNull() & (F.col("_norm") != ""))
-             .select("review_id", F.sha2(F.col("_norm"), 256).alias("_digest")))
+    keyed = distinct_by_key(read_table(spark, data_dir, "reviews").select("review_id", norm.alias("_norm"))
+                            .where(F.col("_norm").isNotNull() & (F.col("_norm") != ""))
+                            .select("review_id", F.sha2(F.col("_norm"), 256).alias("_digest")), ["review_id"])
     groups = (keyed.groupBy("_digest")
               .agg(F.min("review_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))
-    return keyed.join(groups, "_digest").select("review_id", "group_id", "group_size")
+    return keyed.join(written(groups, "duplicate-texts"), "_digest").select("review_id", "group_id", "group_size")
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests

@@ -14,7 +14,10 @@ from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.operators import tfidf as tf_ops
 from quarry.operators import simhash
 from quarry.operators.similarity import verify_pairs
+from quarry.operators.rows import top_k_per_group
 from quarry.plans.reviews import distinct_reviews, split_reviews
+from quarry.session import fresh_dir
+from quarry.tables import written
 
 VOCABULARY_SIZE = 100
 NUM_SLOTS = 1000
@@ -61,9 +64,17 @@ def review_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf_ops.vocabulary_idf(_texts(spark, data_dir), "review_id", "review", VOCABULARY_SIZE)
 
 
-def review_tfidf_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF of the vocabulary words in every review: ``review_id, word, tf, tf_idf``."""
-    return tf_ops.tfidf(_texts(spark, data_dir), "review_id", "review", VOCABULARY_SIZE)
+def review_tfidf_top_words(spark: SparkSession, data_dir: str, matrix: str | None = None) -> DataFrame:
+    """TF-IDF of the vocabulary words in every review: ``review_id, word, tf, tf_idf``.
+
+    Also writes the wide matrix, one column per vocabulary word, to the folder ``matrix``
+    (by default a new one in the shared folder).
+    """
+    docs = _texts(spark, data_dir)
+    words, idf = tf_ops.collected_vocabulary(docs, "review_id", "review", VOCABULARY_SIZE)
+    long = written(tf_ops.tfidf(docs, "review_id", "review", VOCABULARY_SIZE, idf=idf), "tfidf")
+    tf_ops.widen_tfidf(long, docs, "review_id", words).write.parquet(matrix or fresh_dir(spark, "tfidf-matrix"))
+    return long
 
 
 def review_tfidf_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +88,22 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf_ops.tfidf_matrix(_texts(spark, data_dir), "review_id", "review", VOCABULARY_SIZE)
 
 
+def hotel_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each hotel's reviews apart from those of other hotels.
+
+    All reviews of a hotel are one document. Words are counted per task first, so the
+    largest hotel's reviews are counted by many tasks.
+    """
+    reviews = distinct_reviews(spark, data_dir, ["hotel_id", "review"])
+    tf = written(reviews.select("hotel_id", F.explode(clean_tokens(F.col("review"))).alias("word"))
+                 .groupBy("hotel_id", "word").agg(F.count(F.lit(1)).alias("tf")), "hotel-words")
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    hotels = reviews.agg(F.count_distinct("hotel_id")).scalar()
+    scored = tf.join(df, "word").withColumn("tf_idf", F.col("tf") * F.log((hotels + 1) / (F.col("df") + 1)))
+    order = [F.round("tf_idf", 9).desc(), F.col("word").asc()]
+    return top_k_per_group(scored, ["hotel_id"], order, k).select("hotel_id", "rank", "word", "tf", "df", "tf_idf")
+
+
 # ---------------------------------------------------------------- hashed features
 
 def review_hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +118,7 @@ def hashed_features(docs: DataFrame, num_slots: int = NUM_SLOTS) -> tuple[DataFr
     slot IDF fitted on the training documents with text only.
     """
     docs = docs.where(F.col("review").isNotNull())
-    tf = tf_ops.hashing_tf(docs, "review_id", "review", num_slots).join(docs.select("review_id", "split"), "review_id")
+    tf = split_reviews(tf_ops.hashing_tf(docs, "review_id", "review", num_slots))
     train = docs.where(F.col("split") == "train")
     m = train.agg(F.count(F.lit(1))).scalar()
     idf = tf_ops.fit_slot_idf(tf.where(F.col("split") == "train"), "review_id", m, num_slots)
@@ -169,6 +196,16 @@ SELECT review_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,
 FROM {_CLEAN} c
 """
 
+HOTEL_TOP_WORDS_SQL = f"""
+WITH tf AS (SELECT hotel_id, word, sum(tf)::BIGINT AS tf FROM {_TF} t
+            JOIN (SELECT DISTINCT review_id, hotel_id FROM reviews) r USING (review_id) GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (SELECT *, tf * ln(((SELECT count(DISTINCT hotel_id) FROM reviews) + 1.0) / (df + 1.0)) AS tf_idf
+           FROM tf JOIN df USING (word))
+SELECT hotel_id, CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY round(tf_idf, 9) DESC, word) AS INTEGER) AS rank,
+       word, tf, df, tf_idf FROM scored QUALIFY rank <= 10
+"""
+
 REVIEW_TERM_FREQUENCY_SQL = f"SELECT review_id, word, tf FROM {_TF} t"
 
 REVIEW_DOCUMENT_FREQUENCY_SQL = f"SELECT word, df FROM {_DF} d"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,7 +15,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
     Adaptive execution re-plans joins from runtime sizes (a side is broadcast only
     when its measured size is below the threshold) and splits skewed shuffle
-    partitions; the UI stays off.
+    partitions; streaming state is kept on disk, as ids of all reviews outgrow memory;
+    the UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
@@ -38,12 +42,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
     when neither is set, as in a local test session, a private temporary folder is
-    created and registered as the checkpoint folder.
+    created and registered as the checkpoint folder. On a cluster every machine would
+    write to a disk of its own there, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext

@@ -2,11 +2,10 @@
 
 Each job reads new Parquet files of a feed folder as a stream, keeps its running
 state in Spark's state store and writes to a target table; the checkpoint folder
-makes a stop and restart neither lose nor repeat input. Re-delivered reviews are
-dropped with ``dropDuplicatesWithinWatermark`` on their arrival time: copies are
-identical, so they share it, the feed arrives in that order, and the watermark lets
-the de-duplication state expire instead of growing forever. Partial price
-summaries have no arrival order, so their de-duplication keeps every chunk id.
+makes a stop and restart neither lose nor repeat input. Re-delivered reviews and price
+summaries are dropped by their id. A feed may be replayed in any order, so no watermark
+lets that state expire: it would drop late rows, too. The state holds ids only and lies
+on disk (see :func:`quarry.session.build_session`).
 
 Sinks are idempotent per micro-batch: file sinks commit through their own log,
 and ``foreachBatch`` sinks write batch-numbered folders (appended rows, or a complete
@@ -24,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import clean_tokens
+from quarry.operators.moments import merge_moments
 from quarry.plans.artists import parse_artist_feed
 from quarry.plans.prices import with_values
 from quarry.session import fresh_dir
 
-# How far event time may run behind the newest seen before state for a key expires.
-DEDUP_DELAY = "7 days"
-
 
 def read_feed(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
@@ -99,8 +96,8 @@ def artist_feed_stream_load(spark: SparkSession, data_dir: str, target: str | No
 # ---------------------------------------------------------------- reviews
 
 def distinct_review_stream(reviews: DataFrame) -> DataFrame:
-    """Drop re-delivered reviews across batches, keyed by id and keyed in time by ``loaded_at``."""
-    return reviews.withWatermark("loaded_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["review_id"])
+    """Drop re-delivered reviews across batches, however late a review or its copy arrives."""
+    return reviews.dropDuplicates(["review_id"])
 
 
 def ingest_review_stream(reviews: DataFrame, table: str, checkpoint: str,
@@ -193,28 +190,19 @@ def merged_partials_running(partials: DataFrame, table: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep one merged ``(n, mean, variance)`` of streamed partial summaries in ``table``.
 
-    Re-sent summaries are dropped by ``chunk_id``. Summaries carry no arrival-order
-    promise, so no watermark is used: the de-duplication state keeps every chunk id
-    seen (keys only), and a copy arriving any time later still counts once. The
-    merge state is three running sums over valid summaries, ``N = sum(n)``,
-    ``S = sum(n * mean)`` and ``Q = sum(n * (variance + mean^2))``, from which
-    ``M = S / N`` and ``V = Q / N - M^2``.
+    Re-sent summaries are dropped by ``chunk_id``, whenever they come. Each batch merges
+    its new summaries with the snapshot before it by the centred formula, which stays
+    exact for large means; a batch that is run again starts from the same snapshot.
     """
-    distinct = partials.dropDuplicates(["chunk_id"])
-    valid = (F.col("n") > 0) & F.col("mean").isNotNull() & F.col("variance").isNotNull()
-    n = F.when(valid, F.col("n")).otherwise(F.lit(0))
-    sums = distinct.agg(
-        F.sum(n).alias("total"),
-        F.sum(F.when(valid, F.col("n") * F.col("mean"))).alias("weighted"),
-        F.sum(F.when(valid, F.col("n") * (F.col("variance") + F.col("mean") * F.col("mean")))).alias("squares"))
-
     def write(batch: DataFrame, epoch_id: int) -> None:
-        total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-        mean = F.when(total > 0, F.col("weighted") / total)
-        var = F.when(total > 0, F.greatest(F.col("squares") / total - mean * mean, F.lit(0.0)))
-        _snapshot(table)(batch.select(total.alias("n"), mean.alias("mean"), var.alias("variance")), epoch_id)
-
-    writer = (sums.writeStream.outputMode("complete").foreachBatch(write)
+        batch.persist()
+        known = batch.select("n", "mean", "variance")
+        if epoch_id:
+            known = known.unionByName(batch.sparkSession.read.parquet(f"{table}/batch={epoch_id - 1:012d}"))
+        _snapshot(table)(merge_moments(known), epoch_id)
+        batch.unpersist()
+
+    writer = (partials.dropDuplicates(["chunk_id"]).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

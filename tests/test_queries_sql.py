@@ -28,6 +28,7 @@ CASES = [
     (reviews, "hotel_rating_moments"),
     (text, "review_word_frequency"),
     (text, "review_tfidf_top_words"),
+    (text, "hotel_top_words"),
     (text, "review_tokens_clean"),
     (text, "review_term_frequency"),
     (text, "review_document_frequency"),
@@ -45,6 +46,7 @@ CASES = [
     (prices, "price_variance_job"),
     (prices, "price_lines_parse"),
     (prices, "price_lines_rejects"),
+    (prices, "price_lines_preview_parsed"),
     (prices, "price_file_moments"),
     (prices, "price_partials_merge"),
     (prices, "price_partials_merge_by_shop"),
@@ -64,3 +66,13 @@ CASES = [
 def test_query_matches_sql(spark, module, name, scale):
     path = data_dir(scale)
     compare(getattr(module, name)(spark, path), getattr(module, name.upper() + "_SQL"), path)
+
+
+# Queries that sort, number or split rows: wrong range bounds only show on larger tables.
+ORDERED = ["review_row_numbers", "patient_ordered_split", "patient_gradient_at_zero", "patient_mean_baseline_rmse"]
+
+
+@pytest.mark.parametrize("module,name", [c for c in CASES if c[1] in ORDERED], ids=ORDERED)
+def test_ordered_query_matches_sql_on_more_rows(spark, module, name):
+    path = data_dir("sf0.1")
+    compare(getattr(module, name)(spark, path), getattr(module, name.upper() + "_SQL"), path)

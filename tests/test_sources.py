@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from quarry.sources import files
@@ -81,3 +82,39 @@ def test_one_shot_outputs_refuse_existing_paths(spark, tmp_path):
     files.write_predictions(df, str(tmp_path / "p"))
     with pytest.raises(Exception):
         files.write_predictions(df, str(tmp_path / "p"))
+
+
+def test_very_long_quoted_field_parses(spark):
+    from quarry.sources.delimited import ends_in_quotes, quoted_fields
+    name = 'long, ""name"" ' * 10_000
+    lines = spark.createDataFrame([(f'a,"{name}",b',), (f'a,"{name}',), ('a,"b"c,d"',), ("",)], "line string")
+    rows = lines.select(quoted_fields(F.col("line")).alias("f"), ends_in_quotes(F.col("line")).alias("open")).collect()
+    assert rows[0]["f"] == ["a", name.replace('""', '"'), "b"]
+    assert [r["open"] for r in rows] == [False, True, False, False]
+
+
+def test_working_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from quarry.session import shared_root
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda *a: None),
+                              sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+
+
+def test_export_inspection_queries(spark, tmp_path):
+    from quarry.plans import artists
+    # made-up export lines: line 1 is a header; the last three are rejects
+    lines = ["h", "m1,A,,,,,,12,3.0,True", 'm2,"B, C",,,,,,n/a,4,false', " ", "m3,short", 'm4,"open', "m5" + "," * 10]
+    rows = [(i, "f", i + 1, line) for i, line in enumerate(lines)]
+    for name in ("artist_feed", "artist_feed_wrapped"):
+        spark.createDataFrame(rows if name == "artist_feed" else rows[:1], "line_id long, file_name string, line_no int, line string") \
+            .write.parquet(f"{tmp_path}/{name}.parquet")
+    kinds = {r["column_name"]: (r["position"], r["inferred_type"], r["filled"])
+             for r in artists.artist_feed_infer_types(spark, str(tmp_path)).collect()}
+    assert len(kinds) == 10 and kinds["artist_mb"] == (2, "string", 2) and kinds["country_mb"] == (4, "string", 0)
+    assert kinds["listeners_lastfm"] == (8, "string", 2) and kinds["scrobbles_lastfm"] == (9, "double", 2)
+    assert kinds["ambiguous_artist"] == (10, "boolean", 2)
+    reasons = {r["line_id"]: (r["field_count"], r["open_quote"]) for r in artists.artist_feed_reject_reasons(spark, str(tmp_path)).collect()}
+    assert reasons == {4: (2, False), 5: (2, True), 6: (11, False)}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from quarry.plans import artists, prices, reviews
+from quarry.plans import artists, prices, reviews, text
 from quarry.streaming import jobs
 
 REVIEW_SCHEMA = "review_id long, hotel_id long, posted_at timestamp, loaded_at timestamp, rating int, review string"
@@ -113,3 +113,28 @@ def test_registered_stream_queries_match_batch(spark):
     a = sorted(jobs.review_ingest_stream(spark, path).collect(), key=lambda r: r["review_id"])
     b = sorted(reviews.review_ingest_dedup(spark, path).collect(), key=lambda r: r["review_id"])
     assert a == b
+
+
+def test_review_streams_equal_batch_in_any_order(spark, tmp_path):
+    path = data_dir("sf0.001")
+    table = spark.read.parquet(f"{path}/reviews.parquet")
+    feed, counts, ckpt = (str(tmp_path / n) for n in ("feed", "df", "c"))
+    for part in (2, 0):  # split by id, so that arrival times are out of order
+        table.where(F.pmod("review_id", F.lit(3)) == part).coalesce(1).write.parquet(f"{feed}/p{part}")
+    jobs._run(jobs.document_frequency_stream(_feed(spark, feed, table.schema), counts, ckpt))
+    table.where(F.pmod("review_id", F.lit(3)) == 1).coalesce(1).write.parquet(f"{feed}/p1")
+    jobs._run(jobs.document_frequency_stream(_feed(spark, feed, table.schema), counts, ckpt))
+    assert sorted(jobs.read_summary(spark, counts).collect()) == sorted(text.review_document_frequency(spark, path).collect())
+
+
+def test_streamed_partials_stay_exact_for_large_means(spark, tmp_path):
+    schema = spark.createDataFrame([], "chunk_id string, n long, mean double, variance double, sent_at timestamp").schema
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"s/{i}", 2, 1e9 + i % 3, 1.0, t0) for i in range(12)]  # made-up summaries
+    feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "t", "c"))
+    _write_batches(spark, feed, [rows[:4], rows[2:9]], schema)
+    jobs._run(jobs.merged_partials_running(_feed(spark, feed, schema), table, ckpt))
+    _write_batches(spark, feed + "/more", [rows], schema)
+    jobs._run(jobs.merged_partials_running(_feed(spark, feed, schema), table, ckpt))
+    row = jobs.read_summary(spark, table).first()
+    assert (row["n"], row["mean"]) == (24, 1e9 + 1) and row["variance"] == pytest.approx(1 + 2 / 3, abs=1e-6)
