@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontaminate, language_id, minhash_dedup, queries, secret_scan
-from quarry.llm.tables import drop_keys, written
-from quarry.tables import read_table
+from quarry.llm.tables import drop_keys
+from quarry.tables import read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

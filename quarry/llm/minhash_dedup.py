@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.tables import keep_keys, written
+from quarry.llm.tables import keep_keys
 from quarry.llm.words import mix, scan_words, split_batches, window_codes
+from quarry.tables import written
 
 COORDINATES, BANDS = 128, 32
 #: Documents of a bucket that are compared at once.

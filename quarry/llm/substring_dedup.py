@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import BROADCAST_KEYS, written
+from quarry.llm.tables import BROADCAST_KEYS
 from quarry.llm.words import scan_words, split_batches, whole_windows, window_codes
+from quarry.tables import written
 
 WINDOW = 13
 #: The longest block that any passage of WINDOW words holds one of, wherever it starts.

@@ -1,27 +1,14 @@
-"""Intermediate tables in the cluster's shared folder, and joins that depend on a measured size."""
+"""Joins with key tables that are broadcast up to a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_dir
-
 #: A key column of so many rows is small enough to send to every executor (about 16 MB).
 BROADCAST_KEYS = 1_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Cuts the lineage: what follows is neither planned nor computed again, and survives
-    the loss of executors.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _bounded(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
