@@ -29,7 +29,7 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES + 1
 END_CLASS, END_CODE = CLASSES - 1, -1
 SMOOTHING = 0.1
 #: Word counts sent to every executor; the counts of rarer words are joined.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 #: In training, long texts count as chains of this many words.
 CHAIN = 512
 TEXT_BYTES = 8 << 20
