@@ -30,7 +30,7 @@ WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 #: So many anchors (8 bytes each) are sent to all executors; more are joined to their documents.
 BROADCAST_ANCHORS = 6_000_000
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 12 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
 
