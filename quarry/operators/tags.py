@@ -80,3 +80,22 @@ def top_items_per_tag(df: DataFrame, tags: str, item: str, keep: list[str], metr
     exploded = explode_tags(df.where(F.col(metric).isNotNull()), tags, [item] + keep + [metric],
                             sep=sep, trim=True, drop_empty=True, distinct_per_row=True)
     return top_k_per_group(exploded, ["tag"], [F.col(metric).desc(), F.col(item).asc()], k)
+
+
+def related_tags(df: DataFrame, tags: str, sep: str = ";") -> DataFrame:
+    """For every two trimmed, non-empty tags that a row carries together, how similar their sets of rows are.
+
+    Returns ``tag_a, tag_b, items_a, items_b, items_both`` and the cosine ``similarity``,
+    with ``tag_a`` before ``tag_b``. ``df`` must hold one row per item. Equal tag lists are
+    counted before they are taken apart, so common ones give their pairs once.
+    """
+    arr = F.array_sort(F.array_distinct(split_list(F.col(tags), sep, trim=True, drop_empty=True)))
+    lists = df.where(F.col(tags).isNotNull()).groupBy(arr.alias("tags")).agg(F.count(F.lit(1)).alias("n"))
+    items = lists.select(F.explode("tags").alias("tag"), "n").groupBy("tag").agg(F.sum("n").alias("items"))
+    pairs = (lists.select("n", "tags", F.posexplode("tags").alias("at", "tag_a"))
+             .select("n", "tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.sum("n").alias("items_both")))
+    return (pairs.join(items.select(F.col("tag").alias("tag_a"), F.col("items").alias("items_a")), "tag_a")
+            .join(items.select(F.col("tag").alias("tag_b"), F.col("items").alias("items_b")), "tag_b")
+            .select("tag_a", "tag_b", "items_a", "items_b", "items_both",
+                    (F.col("items_both") / F.sqrt(F.col("items_a").cast("double") * F.col("items_b"))).alias("similarity")))

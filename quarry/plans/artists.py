@@ -191,6 +191,12 @@ def artist_tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("total_scrobbles_lastfm").alias("total_scrobbles"))
 
 
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lastfm tags go together: the cosine similarity of the artist sets of every two tags that share an artist."""
+    found = tag_ops.related_tags(_artists(spark, data_dir, ["tags_lastfm"]), "tags_lastfm")
+    return found.withColumnsRenamed({f"items_{x}": f"artists_{x}" for x in ("a", "b", "both")})
+
+
 def top_artists_per_tag(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every trimmed lastfm tag, the ``k`` artists with the most listeners."""
     artists = _artists(spark, data_dir, ["artist_lastfm", "tags_lastfm", "listeners_lastfm"])
@@ -271,6 +277,15 @@ SELECT tag, count(DISTINCT mbid) AS artists,
 FROM {_TRIMMED_ARTIST_TAGS} t WHERE tag <> '' GROUP BY tag
 """
 
+RELATED_TAGS_SQL = f"""
+WITH t AS (SELECT DISTINCT mbid, tag FROM {_TRIMMED_ARTIST_TAGS} t WHERE tag <> ''),
+n AS (SELECT tag, count(*) AS artists FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS artists_both FROM t a JOIN t b ON a.mbid = b.mbid AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, a.artists AS artists_a, b.artists AS artists_b, artists_both,
+       artists_both / sqrt(a.artists::DOUBLE * b.artists) AS similarity
+FROM p JOIN n a ON tag_a = a.tag JOIN n b ON tag_b = b.tag
+"""
+
 TOP_ARTISTS_PER_TAG_SQL = f"""
 SELECT tag, rank, mbid, artist_lastfm, listeners_lastfm FROM (
   SELECT tag, mbid, artist_lastfm, listeners_lastfm,

@@ -212,7 +212,7 @@ def test_regression_fit_and_predictions(spark, scale):
     assert summary["rmse"] == pytest.approx(rmse, rel=1e-9)
 
 
-def _rating_model_brute(scale, L, t):
+def _rating_vectors(scale):
     revs = [r for r in distinct_reviews(scale).values() if r["review"] is not None and r["rating"] is not None]
     split = {r["review_id"]: h(f"split:1337:{r['review_id']}") < 0.8 * 2**32 for r in revs}
     tf = {r["review_id"]: Counter(h(tok) % 1000 for tok in ws_tokens(r["review"])) for r in revs}
@@ -226,8 +226,16 @@ def _rating_model_brute(scale, L, t):
             v[s] = n * idf[s]
         if np.any(v != 0):
             vec[rid] = v
-    planes = np.array([[1.0 if h(f"1337:{p}:{j}") % 2 == 0 else -1.0 for j in range(1000)] for p in range(5)])
-    label = {r["review_id"]: float(r["rating"]) for r in revs}
+    return vec, split, {r["review_id"]: float(r["rating"]) for r in revs}
+
+
+def _planes(count):
+    return np.array([[1.0 if h(f"1337:{p}:{j}") % 2 == 0 else -1.0 for j in range(1000)] for p in range(count)])
+
+
+def _rating_model_brute(scale, L, t):
+    vec, split, label = _rating_vectors(scale)
+    planes = _planes(5)
     ids_tr = [k for k in vec if split[k]]
     ids_te = [k for k in vec if not split[k]]
     A = np.array([vec[k] for k in ids_tr])
@@ -270,6 +278,46 @@ def test_review_rating_tuning_brute_force(spark):
     assert sum(r["best"] for r in got.values()) == 1
 
 
+@pytest.mark.parametrize("block", [2048, 7])
+def test_rating_search_in_buckets_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr("quarry.operators.bucket_neighbors.BLOCK", block)
+    vec, split, label = _rating_vectors("sf0.001")
+    train, test = [k for k in vec if split[k]], [k for k in vec if not split[k]]
+    a, b = (np.array([vec[k] / np.linalg.norm(vec[k]) for k in ids]) for ids in (test, train))
+    side_a, side_b = ((x @ _planes(40).T >= -1e-9).reshape(len(x), 5, 8) for x in (a, b))
+    same = (side_a[:, None] == side_b[None]).all(axis=3)
+    similarity, rating = a @ b.T, np.array([label[k] for k in train])
+    rows = review_ratings.review_rating_lsh_bits(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
+    for r in rows:
+        candidates = same[:, :, :r["num_tables"]].any(axis=2)
+        weight = np.where(candidates & (1 - similarity < r["threshold"]), similarity, 0)
+        found = weight.any(axis=1)
+        error = (weight @ rating)[found] / weight.sum(axis=1)[found] - np.array([label[k] for k in test])[found]
+        assert r["candidate_share"] == pytest.approx(candidates.mean())
+        assert r["coverage"] == pytest.approx(found.mean())
+        assert r["mean_neighbors"] == pytest.approx((weight[found] > 0).sum(axis=1).mean())
+        assert r["rmse"] == pytest.approx(math.sqrt((error ** 2).mean()))
+
+
+def test_rating_regression_is_the_minimum(spark, tmp_path):
+    vec, split, label = _rating_vectors("sf0.001")
+    unit = {k: vec[k] / np.linalg.norm(vec[k]) if k in vec else np.zeros(1000) for k in label}
+    train = [k for k in label if split[k]]
+    # the penalty as 1,000 further rows without a bias
+    x = np.vstack([np.column_stack([[unit[k] for k in train], np.ones(len(train))]) / math.sqrt(len(train)),
+                   np.eye(1000, 1001) * math.sqrt(0.001)])
+    y = np.concatenate([np.array([label[k] for k in train]) / math.sqrt(len(train)), np.zeros(1000)])
+    fitted = np.linalg.lstsq(x, y, rcond=None)[0]
+    got = review_ratings.review_rating_regression(spark, data_dir("sf0.001"), str(tmp_path / "out")).collect()
+    assert {r["review_id"] for r in got} == {k for k in label if not split[k]}
+    for r in got:
+        assert r["rating"] == label[r["review_id"]]
+        assert r["prediction"] == pytest.approx(unit[r["review_id"]] @ fitted[:1000] + fitted[1000], abs=1e-8)
+    report = spark.read.parquet(str(tmp_path / "out" / "report")).first()
+    assert report["test_rows"] == len(got) and report["baseline_rmse"] > 0
+
+
 def test_vector_grid_equals_single_settings(spark):
     path = data_dir("sf0.01")
     grid = {(r["num_tables"], r["threshold"]): r for r in vectors.vector_lsh_grid_search(spark, path).collect()}

@@ -18,6 +18,7 @@ CASES = [
     (artists, "artist_country_counts"),
     (artists, "artist_tag_popularity"),
     (artists, "top_artists_per_tag"),
+    (artists, "related_tags"),
     (reviews, "review_ingest_dedup"),
     (reviews, "review_row_numbers"),
     (reviews, "review_sample"),
