@@ -146,35 +146,39 @@ NEAR_DUPLICATE_BANDS = 60
 NEAR_DUPLICATE_BITS = 20
 
 
-def unit_word_postings(docs: DataFrame) -> DataFrame:
-    """Clean-word counts of every review scaled to unit length: ``_id, _key, _w``.
-
-    Term counts and their per-review norms are keyed by review, so both reuse the
-    review partitioning and the join between them needs no further shuffle.
-    """
-    tf = tf_ops.term_frequency(docs, "review_id", "review")
-    norms = tf.groupBy("review_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("_norm"))
-    return tf.join(norms, "review_id").select(
-        F.col("review_id").alias("_id"), F.col("word").alias("_key"),
-        (F.col("tf") / F.col("_norm")).alias("_w"))
+def same_counts(tf: DataFrame) -> DataFrame:
+    """Reviews with equal word counts: ``review_id, first`` (smallest id of its kind) and the ``norm`` of the counts."""
+    prints = written(tf.groupBy("review_id").agg(
+        F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"),
+        F.bit_xor(F.xxhash64("word", "tf")).alias("a"), F.bit_xor(F.xxhash64("tf", "word")).alias("b")), "count-prints")
+    firsts = prints.groupBy("a", "b").agg(F.min("review_id").alias("first"))
+    return written(prints.join(firsts, ["a", "b"]).select("review_id", "first", "norm"), "same-counts")
 
 
 def review_near_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.9,
                            bands: int = NEAR_DUPLICATE_BANDS, bits: int = NEAR_DUPLICATE_BITS) -> DataFrame:
     """Pairs of different reviews whose word-count vectors have cosine similarity >= 0.9.
 
-    Candidates come from random-hyperplane banding: reviews whose sign bits agree on
-    a whole band, screened by the angle their full signatures imply. Each candidate's
-    exact cosine is then computed from the word counts, so every reported pair is a
-    true pair; at 60 bands of 20 bits a pair at exactly 0.9 is found with probability
-    about 0.94, and closer pairs more often. Reviews without words are left out.
+    One review stands for all with the same word counts. Candidates come from
+    random-hyperplane banding: reviews whose sign bits agree on a whole band, screened by
+    the angle their full signatures imply. Each candidate's exact cosine is then computed
+    from the word counts of the candidates alone, so every reported pair is a true pair; at
+    60 bands of 20 bits a pair at exactly 0.9 is found with probability about 0.94, and
+    closer pairs more often. Reviews without words are left out.
     """
-    postings = unit_word_postings(_texts(spark, data_dir))
-    keys = simhash.band_keys(postings, bands, bits)
-    candidates = simhash.band_candidates(keys, bands * bits, min_similarity)
-    pairs = verify_pairs(candidates, postings, postings)
-    return (pairs.where(F.col("similarity") >= F.lit(min_similarity))
-            .select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "similarity"))
+    tf = written(tf_ops.term_frequency(_texts(spark, data_dir), "review_id", "review"), "review-words")
+    members = same_counts(tf)
+    postings = tf.join(members.where("review_id = first"), "review_id").select(
+        F.col("review_id").alias("_id"), F.col("word").alias("_key"), (F.col("tf") / F.col("norm")).alias("_w"))
+    candidates = written(simhash.band_candidates(simhash.band_keys(postings, bands, bits), bands * bits, min_similarity), "candidates")
+    compared = postings.join(candidates.select(F.explode(F.array("id_a", "id_b")).alias("_id")).distinct(), "_id", "left_semi")
+    pairs = verify_pairs(candidates, compared, compared).where(F.col("similarity") >= F.lit(min_similarity))
+    copies = members.where("review_id > first").select("first").distinct()
+    linked = pairs.select("id_a", "id_b", "similarity").unionAll(copies.select("first", "first", F.lit(1.0)))
+    both = (linked.join(members.select(F.col("first").alias("id_a"), F.col("review_id").alias("x")), "id_a")
+            .join(members.select(F.col("first").alias("id_b"), F.col("review_id").alias("y")), "id_b")
+            .where("id_a <> id_b or x < y"))
+    return both.select(F.least("x", "y").alias("review_id_a"), F.greatest("x", "y").alias("review_id_b"), "similarity")
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests

@@ -107,12 +107,10 @@ def candidate_pair_count(masks: DataFrame, num_tables: int) -> DataFrame:
         .groupBy("sig").agg(F.count(F.lit(1)).alias("c"))
     comp = per_sig.select(F.bitwise_not(F.col("sig")).bitwiseAND(F.lit(full)).alias("sig"),
                           F.col("c").alias("c_comp"))
-    apart = per_sig.join(comp, "sig").agg((F.sum(F.col("c") * F.col("c_comp")) / 2).alias("apart"))
-    total = masks.agg(F.count(F.lit(1)).alias("u"))
-    return total.select(
-        (F.col("u") * (F.col("u") - 1) / 2).cast("bigint").alias("all_pairs"),
-        ((F.col("u") * (F.col("u") - 1) / 2) - F.coalesce(apart.scalar(), F.lit(0))).cast("bigint")
-        .alias("candidate_pairs"))
+    # "div" keeps whole numbers: a double is inexact beyond 2^53 pairs
+    apart = per_sig.join(comp, "sig").agg(F.expr("sum(c * c_comp) div 2").alias("apart"))
+    total = masks.agg(F.expr("count(*) * (count(*) - 1) div 2").alias("all_pairs"))
+    return total.select("all_pairs", (F.col("all_pairs") - F.coalesce(apart.scalar(), F.lit(0))).alias("candidate_pairs"))
 
 
 def vector_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:

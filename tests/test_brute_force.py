@@ -123,6 +123,14 @@ def test_near_duplicates_precision_and_recall(spark, scale):
     assert len(got) >= 0.9 * len(want)
 
 
+def test_near_duplicates_with_many_equal_reviews(spark, tmp_path):
+    # reviews made up for this test: 300 equal ones, one close to them and one without words
+    rows = [(i, "clean room near the old harbour") for i in range(300)] + [(300, "clean room near the old harbour today"), (301, "!")]
+    spark.createDataFrame(rows, "review_id long, review string").write.parquet(str(tmp_path / "reviews.parquet"))
+    got = text.review_near_duplicates(spark, str(tmp_path)).collect()
+    assert {(r[0], r[1]) for r in got} == {(a, b) for b in range(301) for a in range(b)} and len(got) == 301 * 150
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_artist_feed_parse_matches_csv_module(spark, scale):
     lines = pq.read_table(f"{data_dir(scale)}/artist_feed.parquet").to_pylist()
