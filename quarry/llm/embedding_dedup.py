@@ -3,13 +3,17 @@
 A coarse quantiser deals unit vectors to inverted lists; what it leaves of a vector is cut
 into subspaces and kept as one code byte each (Jegou, Douze and Schmid, Product
 Quantization for Nearest Neighbor Search, PAMI 2011). Every vector then probes its own
-list and all lists whose border is near enough. Table lookups give its distance from each
-coded vector; as a vector's coding error is known, a lookup can rule out a link but never
-miss one inside a probed list. The exact cosine in double precision decides.
+list and all lists whose border is within the distance of a link, so no link is missed.
+Table lookups give its distance from each coded vector; as a vector's coding error is
+known, a lookup can rule out a link but never miss one. The exact cosine in double
+precision decides.
 
 The codebooks are fitted on at most ``SAMPLE`` vectors; all vectors are indexed. Equal
-vectors count as one with a weight. Lists and probes are worked off in blocks, which
-return sums and a spanning set of links instead of all pairs.
+vectors count as one with a weight. Small lists are probed together as a region, so that a
+vector is sent once to all of them, and each pair of regions meets once. Regions and
+probes are worked off in blocks, which return sums and a spanning set of links instead of
+all pairs. Where vectors point evenly in many directions, most lists are within reach of
+each other, and the work grows with the square of the number of vectors.
 """
 
 from __future__ import annotations
@@ -26,15 +30,15 @@ from quarry.llm.components import connected_components
 from quarry.tables import written
 
 SAMPLE, MOST_LISTS, SUBSPACES, CODES = 65_536, 4096, 8, 256
-#: How far beyond a border a list is still probed, as a share of the link distance. A link's
-#: own direction is as good as random in many dimensions, so it rarely crosses borders deeper.
-REACH = 3.5
-LIST_BLOCK, PROBE_BLOCK = 2048, 4096
+REGION_BLOCK, PROBE_BLOCK = 4096, 4096
+#: Added to distances, so that rounding never rules out a link.
+ROUNDING = 1e-6
 
 
 @dataclass
 class Codebooks:
     centres: np.ndarray
+    regions: np.ndarray
     parts: list[np.ndarray]
     places: list[np.ndarray]
 
@@ -60,41 +64,46 @@ def fit_codebooks(x: np.ndarray, total: int) -> Codebooks:
     """Codebooks for ``total`` vectors from a sample of them."""
     lists = max(1, min(MOST_LISTS, int(2 * total**0.5), len(x) // 8))
     centres = cluster(x, lists)
-    rest = x - centres[np.concatenate([nearest(x[i:i + 4096], centres)[1] for i in range(0, len(x), 4096)])]
+    centres = centres[np.argsort(nearest(centres, cluster(centres, -(-lists // 8)))[1], kind="stable")]  # neighbours together
+    own = np.concatenate([nearest(x[i:i + 4096], centres)[1] for i in range(0, len(x), 4096)])
+    regions = np.cumsum(np.bincount(own, minlength=lists)) * total // (len(x) * REGION_BLOCK)
+    rest = x - centres[own]
     places = np.array_split(np.arange(x.shape[1]), min(SUBSPACES, x.shape[1]))
-    return Codebooks(centres, [cluster(rest[:16_384, p], min(CODES, len(rest))) for p in places], places)
+    return Codebooks(centres, regions, [cluster(rest[:16_384, p], min(CODES, len(rest))) for p in places], places)
 
 
-def encode(x: np.ndarray, books: Codebooks, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """List, codes and coding error of each vector, and the lists that it has to probe."""
+def encode(x: np.ndarray, books: Codebooks, reach: float) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """List and codes of each vector, and the regions from its own on with a list whose border is within ``reach``."""
     squares, own = nearest(x, books.centres)
     rest = x - books.centres[own]
     codes = np.stack([nearest(rest[:, p], part)[1] for p, part in zip(books.places, books.parts)], axis=1).astype(np.uint8)
-    coded = np.concatenate([part[codes[:, i]] for i, part in enumerate(books.parts)], axis=1)
     borders = np.sqrt(np.maximum(nearest(books.centres, books.centres)[0], 0))[own]
-    near = squares - squares[np.arange(len(x)), own][:, None] <= 2 * reach * borders
-    return own, codes, np.linalg.norm(rest - coded, axis=1), [np.flatnonzero(n) for n in near]
+    near = squares - squares[np.arange(len(x)), own][:, None] <= 2 * reach * borders + ROUNDING
+    near &= books.regions >= books.regions[own][:, None]
+    return own, codes, [np.unique(books.regions[n]) for n in near]
 
 
-def link_blocks(cell: int, ids: np.ndarray, x: np.ndarray, codes: np.ndarray, error: np.ndarray, weight: np.ndarray,
-                asking: np.ndarray, q: np.ndarray, books: Codebooks, cosine: float) -> tuple[np.ndarray, ...]:
-    """Links of the vectors ``asking`` with those of one list: ids, weights linked and smallest id connected inside the block."""
-    rest, limit = q - books.centres[cell], np.sqrt(2 - 2 * cosine)
-    pairs = []
+def link_blocks(ids: np.ndarray, x: np.ndarray, cells: np.ndarray, codes: np.ndarray, weight: np.ndarray, asking: np.ndarray, q: np.ndarray,
+                inside: np.ndarray, copies: np.ndarray, books: Codebooks, cosine: float) -> tuple[np.ndarray, ...]:
+    """Links of the vectors ``asking`` with those of one region: ids, weights linked and smallest id connected inside the block.
+
+    Vectors ``inside`` the region also stand among ``ids``; the smaller id of two then asks.
+    """
+    coded = books.centres[cells] + np.concatenate([part[codes[:, i]] for i, part in enumerate(books.parts)], axis=1)
+    most = (np.sqrt(2 - 2 * cosine) + np.linalg.norm(x - coded, axis=1) + ROUNDING) ** 2 - (coded**2).sum(axis=1) - 1
+    lists, cell = np.unique(cells, return_inverse=True)
+    pairs = [np.zeros((2, 0), np.int64)]
     for lo in range(0, len(q), 256):
-        squares = np.zeros((len(q[lo:lo + 256]), len(ids)))
+        some = q[lo:lo + 256]
+        products = (some @ books.centres[lists].T)[:, cell]
         for i, (part, place) in enumerate(zip(books.parts, books.places)):
-            squares += nearest(rest[lo:lo + 256, place], part)[0][:, codes[:, i]]
-        a, b = np.nonzero(squares <= (limit + error + 1e-6) ** 2)
-        pairs.append(np.stack([a + lo, b], axis=1))
-    a, b = np.concatenate(pairs).T
-    keep = np.zeros(len(a), bool)
-    for lo in range(0, len(a), 65_536):
-        part = slice(lo, lo + 65_536)
-        keep[part] = np.einsum("ij,ij->i", q[a[part]], x[b[part]]) >= cosine
-    keep &= asking[a] != ids[b]
-    a, b = a[keep], b[keep]
-    linked = np.bincount(a, weights=weight[b], minlength=len(asking)).astype(np.int64)
+            products += (some[:, place] @ part.T)[:, codes[:, i]]
+        a, b = np.nonzero(-2 * products <= most)
+        for k in range(0, len(a), 65_536):
+            c, d = a[k:k + 65_536] + lo, b[k:k + 65_536]
+            keep = (np.einsum("ij,ij->i", q[c], x[d]) >= cosine) & (~inside[c] | (asking[c] < ids[d]))
+            pairs.append(np.stack([c[keep], d[keep]]))
+    a, b = np.concatenate(pairs, axis=1)
     least, other = asking.copy(), ids.copy()
     while True:  # smallest id within the links of this block
         before = least.sum() + other.sum()
@@ -102,9 +111,10 @@ def link_blocks(cell: int, ids: np.ndarray, x: np.ndarray, codes: np.ndarray, er
         np.minimum.at(least, a, other[b])
         if least.sum() + other.sum() == before:
             break
-    met = np.unique(b)
-    some = linked > 0
-    return np.append(asking[some], ids[met]), np.append(linked[some], np.zeros(len(met), np.int64)), np.append(least[some], other[met])
+    linked = np.bincount(a, weights=weight[b], minlength=len(asking)).astype(np.int64)
+    back = np.bincount(b, weights=copies[a], minlength=len(ids)).astype(np.int64)
+    some, met = linked > 0, back > 0
+    return np.append(asking[some], ids[met]), np.append(linked[some], back[met]), np.append(least[some], other[met])
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -143,37 +153,38 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
         return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     read = lambda column: np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
     shared = context.broadcast(fit_codebooks(np.frombuffer(b"".join(sample)).reshape(len(sample), -1), total))
-    reach = min(1.0, REACH / (size / 8) ** 0.5) * (2 - 2 * cosine) ** 0.5
+    reach = (2 - 2 * cosine) ** 0.5
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
-            own, codes, error, probes = encode(read(batch["unit"]), shared.value, reach)
+            own, codes, probes = encode(read(batch["unit"]), shared.value, reach)
             yield pa.record_batch({
                 "vec_id": batch["vec_id"], "copies": batch["copies"], "unit": batch["unit"], "cell": pa.array(own.astype(np.int32)),
-                "codes": pa.array([c.tobytes() for c in codes], pa.binary()), "error": pa.array(error),
+                "region": pa.array(shared.value.regions[own].astype(np.int32)), "codes": pa.array([c.tobytes() for c in codes], pa.binary()),
                 "probes": pa.array([p.astype(np.int32) for p in probes], pa.list_(pa.int32()))})
 
     lists = written(sets.select("vec_id", "copies", "unit").mapInArrow(
-        index, "vec_id long, copies long, unit binary, cell int, codes binary, error double, probes array<int>"), "inverted-lists")
-    probes = lists.select(F.explode("probes").alias("cell"), "vec_id", "unit")
-    blocks = lists.groupBy("cell").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("lists")).join(
-        lists.select(F.explode("probes").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / PROBE_BLOCK).alias("asks")), "cell")
+        index, "vec_id long, copies long, unit binary, cell int, region int, codes binary, probes array<int>"), "inverted-lists")
+    probes = lists.select(F.explode("probes").alias("region"), "vec_id", "copies", "unit", F.col("region").alias("home"))
+    blocks = lists.groupBy("region").agg(F.ceil(F.count("*") / REGION_BLOCK).alias("lists")).join(
+        lists.select(F.explode("probes").alias("region")).groupBy("region").agg(F.ceil(F.count("*") / PROBE_BLOCK).alias("asks")), "region")
     blocks = F.broadcast(written(blocks, "blocks"))  # one row for each of MOST_LISTS lists at most
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     some = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
-    left = lists.drop("probes").join(blocks, "cell").withColumn("i", some("lists")).withColumn("j", every("asks"))
-    right = probes.join(blocks, "cell").withColumn("j", some("asks")).withColumn("i", every("lists"))
+    left = lists.drop("probes").join(blocks, "region").withColumn("i", some("lists")).withColumn("j", every("asks"))
+    right = probes.join(blocks, "region").withColumn("j", some("asks")).withColumn("i", every("lists"))
 
     def link(own: pa.Table, asking: pa.Table) -> pa.Table:
         if not own.num_rows or not asking.num_rows:
             return pa.table({c: pa.array([], pa.int64()) for c in ("vec_id", "links", "least")})
         codes = np.frombuffer(b"".join(own["codes"].to_pylist()), np.uint8).reshape(own.num_rows, -1)
-        found = link_blocks(own["cell"][0].as_py(), own["vec_id"].to_numpy(), read(own["unit"]), codes, own["error"].to_numpy(),
-                            own["copies"].to_numpy(), asking["vec_id"].to_numpy(), read(asking["unit"]), shared.value, cosine)
+        found = link_blocks(own["vec_id"].to_numpy(), read(own["unit"]), own["cell"].to_numpy(), codes, own["copies"].to_numpy(),
+                            asking["vec_id"].to_numpy(), read(asking["unit"]), asking["home"].to_numpy() == asking["region"].to_numpy(),
+                            asking["copies"].to_numpy(), shared.value, cosine)
         return pa.table(dict(zip(("vec_id", "links", "least"), found)))
 
-    key = ["cell", "i", "j"]
-    right = right.select(*key, "vec_id", "unit").toDF(*key, "vec_id", "unit")  # columns of their own, as both sides come from one table
+    key, sent = ["region", "i", "j"], ["vec_id", "copies", "unit", "home"]
+    right = right.select(*key, *sent).toDF(*key, *sent)  # columns of their own, as both sides come from one table
     links = written(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
         link, "vec_id long, links long, least long"), "vector-links")
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
