@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontaminate, language_id, minhash_dedup, queries, secret_scan
-from quarry.llm.tables import drop_keys
+from quarry.llm.tables import drop_keys, keep_keys
 from quarry.tables import read_table, written
 
 
@@ -25,9 +25,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest doc_id, of each group of near duplicates."""
+    """Keep one document, that of the smallest doc_id, of each group of near duplicates.
+
+    Of rows with the same doc_id and text, as after a second delivery, one stays.
+    """
     copies = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return drop_keys(docs, written(copies, "copies"), "doc_id")
+    rest = drop_keys(docs, written(copies, "copies"), "doc_id")
+    again = written(rest.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return drop_keys(rest, again, "doc_id").unionByName(keep_keys(rest, again, "doc_id").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,13 @@ def test_stages_drop_and_change_what_they_should(spark, tmp_path):
             last = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert kept == [{0, 1, 2, 3, 4, 7}, {0, 3, 4, 7}, {0, 4, 7}, {0, 4, 7}, {0, 4, 7}]
     assert last[7].endswith("[secret]\"") and last[0] == copy
+
+
+def test_rows_delivered_twice_stay_once(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choice("aeioulnrst") for _ in range(5)) for _ in range(40)) for _ in range(3)]
+    rows = [(0, texts[0]), (1, texts[1]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2]), (None, "no id"), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"] for r in found.collect()), key=str) == [0, 1, 3, 4, None]
