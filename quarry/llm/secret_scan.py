@@ -30,7 +30,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{32,}")
-_LONG = re.compile("[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign belongs to a run only as padding at its end; elsewhere it parts a name from its value.
+_LONG = re.compile("[A-Za-z0-9+/_-]{18,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 #: Encodings from the narrowest: their symbols in order, and how much more often than in
@@ -95,7 +96,7 @@ def secret_spans(text: str | None, rate: float = 0.01) -> list[tuple[int, str, i
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
-    runs = list(_LONG.finditer(text))
+    runs = [r for r in _LONG.finditer(text) if len(r[0]) >= 20]
     found += [(m.start(), 2, m.end()) for r in runs for m in _HEX.finditer(text, r.start(), r.end())]
     runs = [r for r in runs if not any(s < r.end() and r.start() < e for s, _, e in found)]
     p_values = [plainness(r[0]) for r in runs]
