@@ -10,8 +10,9 @@ of its inferred encoding (hex, base32, alphanumeric or base64):
 * a runs test around the middle of the alphabet and a lag-one serial correlation, which
   reject counters, repeated groups and sorted sequences.
 
-The Benjamini-Hochberg procedure over the runs of one text then bounds the share of
-ordinary identifiers among those reported.
+The Benjamini-Hochberg procedure then bounds the share of ordinary identifiers among those
+reported. It goes over the tested runs of similar length in one text, as many short names,
+which the tests can hardly tell from keys, would else hide a long key.
 """
 
 from __future__ import annotations
@@ -49,16 +50,16 @@ def _normal_tail(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
 
-def plainness(run: str) -> float:
+def plainness(run: str) -> float | None:
     """P-value of the claim that ``run`` is an ordinary identifier; small for random strings.
 
-    1.0 if no encoding fits, if letters or digits are missing, or if the runs test or the
-    serial correlation shows an order that random strings lack.
+    None if there is nothing to test, as no encoding fits or the run has no letters or nothing
+    else; 1.0 if the runs test or the serial correlation shows an order that random strings lack.
     """
     run = run.rstrip("=")
     fitting = next(((index, peak) for _, index, peak in _INDEX if all(c in index for c in run)), None)
-    if fitting is None or run.isalpha() or run.isdigit():
-        return 1.0
+    if fitting is None or run.isalpha() or run.lower() == run.upper():
+        return None
     index, peak = fitting
     n, size = len(run), len(index)
     expected = n / size
@@ -99,8 +100,12 @@ def secret_spans(text: str | None, rate: float = 0.01) -> list[tuple[int, str, i
     runs = [r for r in _LONG.finditer(text) if len(r[0]) >= 20]
     found += [(m.start(), 2, m.end()) for r in runs for m in _HEX.finditer(text, r.start(), r.end())]
     runs = [r for r in runs if not any(s < r.end() and r.start() < e for s, _, e in found)]
-    p_values = [plainness(r[0]) for r in runs]
-    found += [(r.start(), 3, r.end()) for r, real in zip(runs, discoveries(p_values, rate)) if real]
+    alike: dict[int, list[tuple[float, int, int]]] = {}
+    for r in runs:
+        if (p := plainness(r[0])) is not None:
+            alike.setdefault(int(2 * math.log2(len(r[0]))), []).append((p, r.start(), r.end()))
+    for tests in alike.values():
+        found += [(s, 3, e) for (_, s, e), real in zip(tests, discoveries([p for p, _, _ in tests], rate)) if real]
     return [(s, KINDS[k], e) for s, k, e in sorted(found)]
 
 
