@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (byte_bpe, decontaminate, embedding_dedup, hidden_markov, html_extract, language_id,
-                        minhash_dedup, secret_scan, substring_dedup, token_counts)
-from quarry.tables import read_table
+                        minhash_dedup, mixing, secret_scan, substring_dedup, token_counts)
+from quarry.operators.rows import with_row_number
+from quarry.tables import read_table, written
 
 
 def vocabulary(name: str) -> str:
@@ -90,3 +91,15 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, how many repeat an earlier document's passage, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes, three repetitions at most.
+
+    The sources weigh 5, 2 and 1 by turns in the order of their names, the missing name last.
+    """
+    docs = written(mixing.measure(read_table(spark, data_dir, "documents")).drop("text"), "document-sizes")
+    names = docs.select(F.isnull("source").alias("missing"), "source").distinct()
+    turn = F.pmod(F.col("row_number") - 1, F.lit(3))
+    weights = with_row_number(names, ["missing", "source"]).select("source", F.when(turn == 0, 5).when(turn == 1, 2).otherwise(1).alias("weight"))
+    return mixing.take(docs, mixing.plan_sources(docs, weights)).select("doc_id", "size", "source_size", "target", "taken")

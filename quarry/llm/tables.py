@@ -1,4 +1,4 @@
-"""Joins with key tables that are broadcast up to a measured size."""
+"""Joins with small tables that are broadcast up to a measured size."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_KEYS = 1_000_000
 
 
-def _bounded(keys: DataFrame) -> DataFrame:
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+def small_side(table: DataFrame, rows: int = BROADCAST_KEYS) -> DataFrame:
+    """``table``, a written one, to be broadcast in a join if it has at most so many rows."""
+    return F.broadcast(table) if table.count() <= rows else table
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -19,9 +20,9 @@ def keep_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     Few keys are broadcast, so that ``df`` isn't shuffled; beyond ``BROADCAST_KEYS`` both
     sides are.
     """
-    return df.join(_bounded(keys), column, "left_semi")
+    return df.join(small_side(keys), column, "left_semi")
 
 
 def drop_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` doesn't occur in ``keys``; as ``keep_keys``."""
-    return df.join(_bounded(keys), column, "left_anti")
+    return df.join(small_side(keys), column, "left_anti")
