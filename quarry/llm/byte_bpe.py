@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token identifiers and back to bytes.
 
-A pattern splits a text into words. A distinct word is encoded once per Python worker: a
+A pattern splits a text into words. A distinct word is encoded once in a task: a
 fold over its bytes joins the adjacent pair of the lowest rank, the leftmost on ties, until
 no pair has a rank. The new words of a batch are folded together, as rows of one array.
 Identifiers are kept packed as little-endian unsigned 32-bit integers,
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, filterfalse
@@ -29,7 +28,7 @@ from quarry.llm.words import byte_view, split_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII only, which the standard engine splits in half the time.
 ASCII_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?(?:[A-Za-z]+|[0-9]+|[^\t-\r A-Za-z0-9]+)|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
-#: Distinct words remembered by a Python worker; a full memory is emptied, never trusted to be complete.
+#: Distinct words remembered in a task; a full memory is emptied, never trusted to be complete.
 REMEMBERED_WORDS = 1 << 20
 #: Words of so many bytes are encoded one by one, shorter ones so many at a time.
 LONG_WORD, WORDS_TOGETHER = 64, 8192
@@ -155,9 +154,6 @@ class WordCodes(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-_known: dict[str, WordCodes] = {}
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token identifiers of every text in ``docs`` (columns doc_id and text; others are ignored).
 
@@ -165,14 +161,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     input row. Null and empty texts have no identifiers. Strings that look like special
     tokens are ordinary text.
     """
-    shared, name = docs.sparkSession.sparkContext.broadcast((ranks, merges_of(ranks))), uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, merges_of(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _known:  # kept from task to task
-            _known.clear()
-            _known[name] = WordCodes(*shared.value)
+        known = WordCodes(*shared.value)  # ends with the task, so that an idle worker holds no words
         for batch in (part for b in batches for part in split_batches(b)):
-            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(_known[name].of_texts(batch.column(1)), pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(known.of_texts(batch.column(1)), pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 

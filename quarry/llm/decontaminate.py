@@ -147,25 +147,32 @@ def search(texts: pa.Array, items: Items) -> tuple[np.ndarray, ...]:
     return tuple(rows.T)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def item_passes(benchmark: DataFrame, least_words: int) -> Iterator[Items]:
+    """The items of ``benchmark`` with ``least_words`` words or more, ready for a pass over the documents each."""
+    texts = benchmark.where("text is not null").select("item_id", "text").withColumn(
+        "words", F.size(F.split("text", " ")).cast("long"))
+    passes = int((texts.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_PASS) + 1
+    for number in range(passes):
+        part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        long = np.diff(scan_words(part["text"].combine_chunks(), lower=True, inside=ALPHANUMERIC).first) >= least_words
+        part = part.filter(pa.array(long))
+        yield prepare_items(part["item_id"].to_numpy(), part["text"].combine_chunks())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
     """Benchmark items that occur in documents with at most a quarter of their words edited.
 
     Reads doc_id and text of ``docs`` and item_id and text of ``benchmark``; other columns
-    are ignored. Returns doc_id, item_id, edits, end_word (1-based number of the passage's
-    last word) and similarity (1 - edits / words of the item): one row for each document
+    are ignored. Items of fewer than ``least_words`` words, such as "Yes", are left out, as
+    ordinary text holds them. Returns doc_id, item_id, edits, end_word (1-based number of the
+    passage's last word) and similarity (1 - edits / words of the item): one row for each document
     and item, for the best passage. Null texts, empty ones and items without a word match
-    nothing.
+    nothing; nor does an empty table.
     """
     spark = docs.sparkSession
-    kind = "doc_id long, item_id long, edits int, end_word int, similarity double"
-    texts = benchmark.where("text is not null").select("item_id", "text").withColumn(
-        "words", F.size(F.split("text", " ")).cast("long"))
-    passes = int((texts.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_PASS) + 1
     docs = docs.where("text is not null").select("doc_id", "text")
     found = None
-    for number in range(passes):
-        part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        items = prepare_items(part["item_id"].to_numpy(), part["text"].combine_chunks())
+    for items in item_passes(benchmark, least_words):
         shared = spark.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -177,6 +184,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "edits": pa.array(edits.astype(np.int32)), "end_word": pa.array(last.astype(np.int32)),
                     "similarity": pa.array(1 - edits / np.maximum(np.diff(known.first)[item], 1))})
 
-        rows = docs.mapInArrow(run, kind)
+        rows = docs.mapInArrow(run, "doc_id long, item_id long, edits int, end_word int, similarity double")
         found = rows if found is None else found.unionAll(rows)
     return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """Those rows of ``docs``, with all columns, that hold no item by :func:`find_leaks`.
+
+    Each row is judged by itself, so ids may be missing or repeated.
+    """
+    for items in item_passes(benchmark, least_words):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for part in (p for b in batches for p in split_batches(b)):
+                clean = np.ones(part.num_rows, bool)
+                clean[search(part.column(part.schema.get_field_index("text")), shared.value)[0]] = False
+                yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import lockstep, scan_words, split_batches
+from quarry.llm.words import PART_BYTES, Words, lockstep, scan_words, split_batches
 
 SLOTS = 1 << 15
 UNKNOWN = "und"
@@ -33,6 +33,7 @@ _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[[*range(0x09, 0x0E)]] = 32
 TEXT_BYTES = 8 << 20
+SPAN = pa.struct([("lang", pa.string()), ("word", pa.int32()), ("words", pa.int32())])
 
 
 @dataclass
@@ -110,70 +111,90 @@ def decode(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     return label
 
 
+def word_scores(words: Words, known: Profiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score of every word for every language, its number of letters and whether one of them is in ASCII.
+
+    Goes through the words by ``PART_BYTES`` of text, as each byte needs many more in between.
+    """
+    count = len(words.start)
+    scores, letters, plain = np.empty((count, len(known.langs)), np.float32), np.empty(count, np.int32), np.empty(count, bool)
+    lo = 0
+    while lo < count:
+        hi = max(lo + 1, int(np.searchsorted(words.end, words.start[lo] + PART_BYTES, "right")))
+        part = slice(lo, hi)
+        start, end = words.start[part] - words.start[lo], words.end[part] - words.start[lo]
+        data = words.data[words.start[lo]:words.end[hi - 1]]
+        within = lambda values: (sums := np.append(0, np.cumsum(values)))[end] - sums[start]
+        slots, script = trigram_slots(data), _SCRIPT[data]
+        for i in range(len(known.langs)):
+            scores[part, i] = within(known.trigrams[:, i][slots].astype(np.float64))
+        letters[part], plain[part] = within(script > 0), within((data | 32) - np.uint8(97) < 26) > 0
+        allowed = known.scripts[np.maximum.reduceat(script, start)]
+        scores[part][~allowed & allowed.any(axis=1)[:, None]] -= 1000
+        lo = hi
+    scores[letters == 0] = 0
+    return scores, letters, plain
+
+
+def label(texts: pa.Array, known: Profiles, penalty: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Number of each text's language (-1: none), its share of the letters, and the spans of all texts."""
+    words = scan_words(texts)
+    scores, letters, plain = word_scores(words, known)
+    best, text = decode(scores, words.first, penalty), words.text_of_word
+    share = np.zeros((len(texts), len(known.langs)))
+    np.add.at(share, (text, best), np.maximum(letters, 1))
+    real = np.bincount(text[plain], minlength=len(texts)) > 0
+    for i in np.flatnonzero(~real & (np.diff(words.first) > 0)):  # a text without ASCII letters is rare enough to look closely
+        real[i] = any(c.isalpha() for c in texts[int(i)].as_py())
+    changes = np.ones(len(best), bool)
+    changes[1:] = (best[1:] != best[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(changes & real[text])
+    long = np.diff(np.append(np.flatnonzero(changes), len(best)))[real[text[changes]]]
+    spans = pa.StructArray.from_arrays(
+        [pa.array(known.langs, pa.string()).take(pa.array(best[at])), pa.array((at - words.first[text[at]]).astype(np.int32)),
+         pa.array(long.astype(np.int32))], fields=list(SPAN))
+    lists = pa.ListArray.from_arrays(np.searchsorted(at, words.first).astype(np.int32), spans)
+    top = share.argmax(axis=1)
+    score = share[np.arange(len(texts)), top] / np.maximum(share.sum(axis=1), 1)
+    return np.where(real, top, -1), np.where(real, score, 0.0), lists
+
+
+def labelled(batch: pa.RecordBatch, known: Profiles, penalty: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
+    """Parts of a record batch, each with the result of :func:`label` for its column text; no language, if none was learned."""
+    for part in split_batches(batch, size=TEXT_BYTES):
+        texts, n = part.column(part.schema.get_field_index("text")), part.num_rows
+        yield part, *(label(texts, known, penalty) if known.langs else (np.full(n, -1), np.zeros(n), pa.array([[]] * n, pa.list_(SPAN))))
+
+
 def identify(docs: DataFrame, profiles: Profiles, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Language of every text in ``docs`` (columns doc_id and text; others are ignored).
 
     Returns doc_id, lang_pred (the language of most of the text), score (its share of the
     letters, 0 to 1) and spans (language, number of the first word, number of words). A text
     that is null or has no letter gets ``und``, score 0 and no spans, as do all if no
-    language was learned.
+    language was learned. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    span = pa.struct([("lang", pa.string()), ("word", pa.int32()), ("words", pa.int32())])
-
-    def label(batch: pa.RecordBatch, known: Profiles) -> pa.RecordBatch:
-        texts = batch.column(1)
-        words = scan_words(texts)
-        low, high = int(words.text_start[0]), int(words.text_start[-1])
-        data = words.data[low:high]
-        start, end, count = words.start - low, words.end - low, len(known.langs)
-        slots = trigram_slots(data)
-        scores = np.empty((len(start), count), np.float32)
-        for i in range(count):
-            sums = np.zeros(len(data) + 1)
-            np.cumsum(known.trigrams[:, i][slots], out=sums[1:])
-            scores[:, i] = sums[end] - sums[start]
-        script = _SCRIPT[data]
-        letters = np.concatenate([[0], np.cumsum(script > 0)])
-        letters = letters[end] - letters[start]
-        if len(start):
-            allowed = known.scripts[np.maximum.reduceat(script, start)]
-            scores[~allowed & allowed.any(axis=1)[:, None]] -= 1000
-            scores[letters == 0] = 0
-        best = decode(scores, words.first, penalty)
-        text = words.text_of_word
-        share = np.zeros((len(texts), count))
-        np.add.at(share, (text, best), np.maximum(letters, 1))
-        changes = np.ones(len(best), bool)
-        changes[1:] = (best[1:] != best[:-1]) | (text[1:] != text[:-1])
-        at = np.flatnonzero(changes)
-        long = np.diff(np.append(at, len(best)))
-        spans = pa.StructArray.from_arrays(
-            [pa.array(known.langs, pa.string()).take(pa.array(best[at])), pa.array((at - words.first[text[at]]).astype(np.int32)),
-             pa.array(long.astype(np.int32))], fields=list(span))
-        # a letter outside ASCII is rare enough as a text's only one to look for it slowly
-        plain = (data | 32) - np.uint8(97) < 26
-        ascii_letters = np.concatenate([[0], np.cumsum(plain)])
-        edges = words.text_start - low
-        real = ascii_letters[edges[1:]] > ascii_letters[edges[:-1]]
-        for i in np.flatnonzero(~real & (np.diff(edges) > 0)):
-            real[i] = any(c.isalpha() for c in texts[int(i)].as_py())
-        lists = pa.ListArray.from_arrays(np.searchsorted(at, words.first).astype(np.int32), spans)
-        top = share.argmax(axis=1)
-        score = share[np.arange(len(texts)), top] / np.maximum(share.sum(axis=1), 1)
-        return pa.record_batch({
-            "doc_id": batch.column(0), "lang_pred": pa.array([known.langs[t] if r else UNKNOWN for t, r in zip(top, real)], pa.string()),
-            "score": pa.array(np.where(real, score, 0.0)),
-            "spans": pa.array([s if r else [] for s, r in zip(lists.to_pylist(), real)], pa.list_(span))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in split_batches(b, size=TEXT_BYTES)):
-            if shared.value.langs:
-                yield label(batch, shared.value)
-            else:
-                n = batch.num_rows
-                yield pa.record_batch({"doc_id": batch.column(0), "lang_pred": pa.array([UNKNOWN] * n, pa.string()),
-                                       "score": pa.array(np.zeros(n)), "spans": pa.array([[]] * n, pa.list_(span))})
+        names = pa.array([*shared.value.langs, UNKNOWN], pa.string())
+        for part, lang, score, spans in (x for b in batches for x in labelled(b, shared.value, penalty)):
+            yield pa.record_batch({"doc_id": part.column(0), "lang_pred": names.take(pa.array(lang % len(names))),
+                                   "score": pa.array(score), "spans": spans})
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,word:int,words:int>>")
+
+
+def keep_identified(docs: DataFrame, profiles: Profiles, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """Those rows of ``docs``, with all columns, whose text has a language by :func:`identify`.
+
+    Each row is judged by itself, so ids may be missing or repeated.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, lang, _, _ in (x for b in batches for x in labelled(b, shared.value, penalty)):
+            yield part.filter(pa.array(lang >= 0))
+
+    return docs.mapInArrow(run, docs.schema)
