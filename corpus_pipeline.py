@@ -13,32 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontaminate, language_id, minhash_dedup, queries, secret_scan
-from quarry.llm.tables import drop_keys, keep_keys
+from quarry.llm.tables import drop_keys, with_distinct_ids
 from quarry.tables import read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any learned language."""
-    found = language_id.identify(docs, language_id.fit_profiles(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
-    return drop_keys(docs, written(rejected, "unknown-language"), "doc_id")
+    """Drop documents in which no language is found: those without a letter, or all if none has a label to learn from."""
+    return language_id.keep_identified(docs, language_id.fit_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest doc_id, of each group of near duplicates.
+    """Keep one document of each group of near duplicates.
 
-    Of rows with the same doc_id and text, as after a second delivery, one stays.
+    Rows with the same doc_id and different texts are different documents. Of rows equal in
+    both, as after a second delivery, one stays.
     """
-    copies = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    rest = drop_keys(docs, written(copies, "copies"), "doc_id")
-    again = written(rest.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    return drop_keys(rest, again, "doc_id").unionByName(keep_keys(rest, again, "doc_id").dropDuplicates(["doc_id", "text"]))
+    rows, repeated = with_distinct_ids(docs)
+    found = minhash_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = written(found.where("not kept").select(F.col("doc_id").alias("row_id")).distinct(), "copies")
+    rest = drop_keys(rows, copies, "row_id")
+    if repeated:
+        rest = rest.where("row_id >= 0").unionAll(rest.where("row_id < 0").dropDuplicates(["row_id"]))
+    return rest.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return drop_keys(docs, written(leaks, "leaks"), "doc_id")
+    return decontaminate.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
