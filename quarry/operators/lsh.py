@@ -9,22 +9,27 @@ share a bucket in a table when all of that table's bits agree.
 Plane entries are drawn from MD5 rather than a JVM random generator, so any engine
 can recompute them: entry ``j`` of plane ``p`` is +1 when ``h('seed:p:j')`` is even.
 Planes are model-sized (planes x dimension) and are built on the driver; hashing
-runs as built-in expressions with the planes inlined, and the model is saved as a
-JSON parameter file plus one Parquet row per plane.
+runs as built-in expressions with the planes inlined. The model takes dense arrays or
+Spark ML vectors and saves like any Spark ML stage, by itself or inside a pipeline; beside
+the parameters it writes one Parquet row per plane.
 """
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable,
+                             MLReader, MLWritable, MLWriter)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from quarry.functions.hashing import h32_py
+from quarry.functions.vectors import weighted_sum
 
 
 class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed):
@@ -32,10 +37,12 @@ class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed):
                           typeConverter=TypeConverters.toInt)
     bitsPerTable = Param(Params._dummy(), "bitsPerTable", "hyperplanes per hash table (>= 1)",
                          typeConverter=TypeConverters.toInt)
+    tolerance = Param(Params._dummy(), "tolerance", "how far below a hyperplane a vector still counts as on it",
+                      typeConverter=TypeConverters.toFloat)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(numHashTables=1, bitsPerTable=1, seed=1337, inputCol="features", outputCol="signature")
+        self._setDefault(numHashTables=1, bitsPerTable=1, seed=1337, inputCol="features", outputCol="signature", tolerance=0.0)
 
     def getNumHashTables(self) -> int:
         return self.getOrDefault(self.numHashTables)
@@ -49,25 +56,31 @@ def usable(vec: Column) -> Column:
     return vec.isNotNull() & F.exists(vec, lambda x: x != 0.0)
 
 
+def dense(dataset: DataFrame, name: str) -> Column:
+    """The column ``name`` as an array, also if it holds Spark ML vectors."""
+    is_vector = isinstance(dataset.schema[name].dataType, VectorUDT)
+    return vector_to_array(name) if is_vector else F.col(name)
+
+
 def draw_planes(seed: int, num_planes: int, dim: int) -> list[list[float]]:
     """The ±1 hyperplanes: entry ``j`` of plane ``p`` is +1 when ``h('seed:p:j')`` is even."""
     return [[1.0 if h32_py(f"{seed}:{p}:{j}") % 2 == 0 else -1.0 for j in range(dim)]
             for p in range(num_planes)]
 
 
-class CosineLSH(Estimator, _CosineLSHParams):
+class CosineLSH(Estimator, _CosineLSHParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of a cosine LSH model; fitting only reads the vectors' common dimension."""
 
     def __init__(self, inputCol: str = "features", outputCol: str = "signature", numHashTables: int = 1,
-                 bitsPerTable: int = 1, seed: int = 1337) -> None:
+                 bitsPerTable: int = 1, seed: int = 1337, tolerance: float = 0.0) -> None:
         super().__init__()
         self._set(inputCol=inputCol, outputCol=outputCol, numHashTables=numHashTables,
-                  bitsPerTable=bitsPerTable, seed=seed)
+                  bitsPerTable=bitsPerTable, seed=seed, tolerance=tolerance)
 
     def _fit(self, dataset: DataFrame) -> "CosineLSHModel":
         if self.getNumHashTables() < 1 or self.getBitsPerTable() < 1:
             raise ValueError("numHashTables and bitsPerTable must be at least 1")
-        vec = F.col(self.getInputCol())
+        vec = dense(dataset, self.getInputCol())
         sizes = dataset.where(usable(vec)).agg(F.min(F.size(vec)).alias("lo"), F.max(F.size(vec)).alias("hi")).first()
         if sizes["lo"] is None:
             raise ValueError("no usable (non-NULL, non-zero) vector to fit on")
@@ -81,7 +94,7 @@ class CosineLSH(Estimator, _CosineLSHParams):
         return self._copyValues(model)
 
 
-class CosineLSHModel(Model, _CosineLSHParams):
+class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
     """Fitted cosine LSH: hyperplanes plus the estimator's parameters."""
 
     def __init__(self, planes: list[list[float]] | None = None) -> None:
@@ -117,7 +130,7 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     def signature_of_dots(self, dots: list[Column]) -> Column:
         """``array<int>`` of ±1 bits from the plane dot products."""
-        return F.array(*[F.when(d >= 0, F.lit(1)).otherwise(F.lit(-1)) for d in dots])
+        return F.array(*[F.when(d >= -self.getOrDefault(self.tolerance), F.lit(1)).otherwise(F.lit(-1)) for d in dots])
 
     def signature(self, vec: str) -> Column:
         """``array<int>`` of ±1 bits in plane order, for the dense vector column named ``vec``."""
@@ -132,14 +145,17 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vec = F.col(self.getInputCol())
-        checked = F.when(usable(vec), vec).otherwise(
-            F.raise_error(F.lit("cosine LSH cannot hash a NULL or all-zero vector")))
+        fail = F.raise_error(F.lit("cosine LSH cannot hash a NULL or all-zero vector"))
+        if isinstance(dataset.schema[self.getInputCol()].dataType, VectorUDT):
+            signature = self.signature_of_dots([weighted_sum(vec, F.lit(np.array(plane))) for plane in self.planes])
+            return dataset.withColumn(self.getOutputCol(), F.when(usable(dense(dataset, self.getInputCol())), signature).otherwise(fail))
+        checked = F.when(usable(vec), vec).otherwise(fail)
         staged = dataset.withColumn("_checked_vec", checked)
         return staged.withColumn(self.getOutputCol(), self.signature("_checked_vec")).drop("_checked_vec")
 
     def hash_usable(self, dataset: DataFrame) -> DataFrame:
         """Signatures of the usable rows only; NULL and all-zero vectors are skipped."""
-        return self.transform(dataset.where(usable(F.col(self.getInputCol()))))
+        return self.transform(dataset.where(usable(dense(dataset, self.getInputCol()))))
 
     def planes_frame(self, spark: SparkSession) -> DataFrame:
         """One row per plane: ``table_id, bit, plane``."""
@@ -210,26 +226,34 @@ class CosineLSHModel(Model, _CosineLSHParams):
 
     # ------------------------------------------------------------ persistence
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write parameters (JSON) and planes (Parquet, one row per plane) under a new ``path``."""
-        params = {"inputCol": self.getInputCol(), "outputCol": self.getOutputCol(),
-                  "numHashTables": self.getNumHashTables(), "bitsPerTable": self.getBitsPerTable(),
-                  "seed": self.getOrDefault(self.seed), "dimension": self.dimension}
-        spark.createDataFrame([(json.dumps(params),)], "params string") \
-            .coalesce(1).write.mode("errorifexists").text(f"{path}/metadata")
-        self.planes_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/planes")
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CosineLSHModel":
-        """Read a model written by :meth:`save`."""
-        params = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        rows = spark.read.parquet(f"{path}/planes").orderBy("table_id", "bit").collect()
-        model = cls([list(r["plane"]) for r in rows])
-        model._set(inputCol=params["inputCol"], outputCol=params["outputCol"],
-                   numHashTables=params["numHashTables"], bitsPerTable=params["bitsPerTable"],
-                   seed=params["seed"])
-        if model.num_planes != params["numHashTables"] * params["bitsPerTable"] or \
-                model.dimension != params["dimension"]:
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    """Writes the parameters in Spark ML's own form and the planes as a Parquet table, under a new path."""
+
+    def __init__(self, model: CosineLSHModel) -> None:
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.planes_frame(self.sparkSession).coalesce(1).write.parquet(f"{path}/planes")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> CosineLSHModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        rows = self.sparkSession.read.parquet(f"{path}/planes").orderBy("table_id", "bit").collect()  # one row per plane
+        model = CosineLSHModel([list(r["plane"]) for r in rows])
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        if model.num_planes != model.getNumHashTables() * model.getBitsPerTable():
             raise ValueError(f"model files under {path} are inconsistent")
         return model
 

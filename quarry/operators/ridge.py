@@ -1,8 +1,8 @@
 """Linear regression with a squared penalty on sparse vectors, solved exactly from one pass.
 
 Each task adds up the products of all columns of its rows. Their number depends on the
-vector's size, not on the rows, so the sums of all tasks are added by column and solved on
-the driver.
+vector's size, not on the rows, so the sums of all tasks are added by column, in two levels,
+and solved on the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators.bucket_neighbors import BLOCK, dense_rows
 
+#: Sums of a column that meet at the end; as many groups of tasks are added up before.
+TASKS_TOGETHER = 64
+
 
 @dataclass
 class RidgeModel:
@@ -46,7 +49,9 @@ def fit(rows: DataFrame, size: int, penalty: float) -> RidgeModel:
         return pa.table({"number": table["number"][:1], "sums": pa.array([np.sum(table["sums"].to_pylist(), axis=0)], pa.list_(pa.float64()))})
 
     kind = "number long, sums array<double>"
-    found = rows.select("slots", "weights", "rating").mapInArrow(products, kind).groupBy("number").applyInArrow(add, kind)
+    found = rows.select("slots", "weights", "rating").mapInArrow(products, kind)
+    part = F.pmod(F.spark_partition_id(), F.lit(TASKS_TOGETHER))
+    found = found.withColumn("part", part).groupBy("number", "part").applyInArrow(add, kind).groupBy("number").applyInArrow(add, kind)
     total = np.zeros((size + 2, size + 2))
     for number, sums in found.collect():  # size + 2 rows
         total[number] = sums

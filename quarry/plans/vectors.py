@@ -60,8 +60,8 @@ def lsh_model_save_load(spark: SparkSession, data_dir: str, path: str | None = N
     vectors = usable_vectors(spark, data_dir)
     model = fit_model(vectors)
     folder = path or fresh_dir(spark, "cosine_lsh_model")
-    model.save(spark, folder)
-    loaded = CosineLSHModel.load(spark, folder)
+    model.save(folder)
+    loaded = CosineLSHModel.load(folder)
     if loaded.planes != model.planes:
         raise ValueError("reloaded hyperplanes differ from the saved ones")
     return loaded.transform(vectors).select("vec_id", "signature")

@@ -18,6 +18,7 @@ The ``*_stream`` query functions run a job to completion over the feed
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ from quarry.functions.text import clean_tokens
 from quarry.operators.moments import merge_moments
 from quarry.plans.artists import parse_artist_feed
 from quarry.plans.prices import with_values
+from quarry.plans.review_ratings import fit_rating_model, rated_reviews
 from quarry.session import fresh_dir
 
 
@@ -118,6 +120,25 @@ def review_ingest_stream(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.parquet(f"{root}/table")
 
 
+def score_review_stream(reviews: DataFrame, model: PipelineModel, table: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Append the predicted rating of each review with text to ``table``, once, as ``review_id, prediction``."""
+    scored = model.transform(distinct_review_stream(reviews).where("review is not null")).select("review_id", "prediction")
+    writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(table)
+
+
+def review_rating_stream_score(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fit and save the rating regression, then score the review feed as a stream with the loaded model."""
+    root = target or fresh_dir(spark, "rating_stream")
+    fit_rating_model(rated_reviews(spark, data_dir).where("split = 'train'")).save(f"{root}/model")
+    schema = _table_schema(spark, data_dir, "reviews")
+    _run(score_review_stream(read_feed(spark, data_dir, "reviews.parquet", schema), PipelineModel.load(f"{root}/model"),
+                             f"{root}/table", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
 def hotel_summary_stream(reviews: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per-hotel counts and rating mean and population variance in ``table``.

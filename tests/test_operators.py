@@ -192,8 +192,8 @@ def test_signature_ignores_positive_scaling(spark):
 def test_model_save_load_round_trip(spark, tmp_path):
     df = spark.createDataFrame([([float(j + i) for j in range(5)],) for i in range(4)], "features array<double>")
     model = CosineLSH(numHashTables=3, bitsPerTable=1, seed=42).fit(df)
-    model.save(spark, str(tmp_path / "m"))
-    loaded = CosineLSHModel.load(spark, str(tmp_path / "m"))
+    model.save(str(tmp_path / "m"))
+    loaded = CosineLSHModel.load(str(tmp_path / "m"))
     assert loaded.planes == model.planes and loaded.getNumHashTables() == 3
     assert model.transform(df).collect() == loaded.transform(df).collect()
 
