@@ -15,6 +15,7 @@ from quarry.operators import tags as tag_ops
 from quarry.operators.rows import distinct_by_key, top_k
 from quarry.session import fresh_dir
 from quarry.sources import delimited
+from quarry.sources.wrapped import join_wrapped_lines
 from quarry.tables import read_table
 
 CATALOG_SCHEMA = StructType([
@@ -31,6 +32,8 @@ CATALOG_SCHEMA = StructType([
 ])
 
 LINE_KEYS = ["line_id", "file_name", "line_no"]
+#: Lower-case hex digits in groups of 8, 4, 4, 4 and 12.
+ARTIST_ID = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 def _artists(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
@@ -83,6 +86,54 @@ def artist_feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds[0].unionAll(feeds[1]).where(F.col("field_count") != width)
 
 
+def parse_wrapped_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines whose quoted names may hold line breaks into ``(catalogue rows, rejected records)``.
+
+    A line that starts with an artist id begins a record in any case: the one before it was
+    cut short. Records without exactly ten fields and those that end inside quotes are rejected.
+    """
+    records = join_wrapped_lines(lines.where("line_no > 1"), "file_name", ["line_no", "line_id"],
+                                 always_begins=lambda text: text.rlike(ARTIST_ID + ","))
+    records = records.withColumn("fields", delimited.quoted_fields(F.col("record")))
+    whole = (F.size("fields") == len(CATALOG_SCHEMA.fields)) & ~F.col("open_quote")
+    parsed = records.where(whole).select(*LINE_KEYS, *delimited.typed_fields(F.col("fields"), CATALOG_SCHEMA, allow_zero_fraction=True))
+    return parsed, records.where(~whole & ~delimited.is_blank(F.col("record"))).select(*LINE_KEYS, "record", "open_quote")
+
+
+def artist_feed_wrapped_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed catalogue rows of the exports with line breaks inside names; other records go to the new folder ``quarantine``."""
+    parsed, rejects = parse_wrapped_feed(read_table(spark, data_dir, "artist_feed_wrapped"))
+    rejects.write.parquet(quarantine or fresh_dir(spark, "artist-quarantine"))
+    return parsed
+
+
+def merge_exports(catalogue: DataFrame, exports: list[DataFrame]) -> DataFrame:
+    """``catalogue`` with the records of ``exports`` in place of its own rows, each artist once.
+
+    Later exports come before earlier ones, and in one export the highest line_id counts. One
+    whole row is taken, and merging the same exports again changes nothing.
+    """
+    names = [f.name for f in CATALOG_SCHEMA.fields]
+    rows = catalogue.select(F.lit(0).alias("source"), F.lit(0).cast("long").alias("line_id"), *names)
+    for number, export in enumerate(exports, 1):
+        rows = rows.unionAll(export.where("mbid is not null").select(F.lit(number), "line_id", *names))
+    newest = F.max_by(F.struct(*names), F.struct("source", "line_id")).alias("row")
+    return rows.groupBy(F.col("mbid").alias("id")).agg(newest).select("row.*")
+
+
+def artist_catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all artist exports into the catalogue and write it as the newest snapshot of ``target``.
+
+    Rejected records of both kinds of export go to a new quarantine folder in the shared root.
+    """
+    plain, bad_lines = parse_artist_feed(read_table(spark, data_dir, "artist_feed"))
+    rejects = bad_lines.withColumnRenamed("line", "record")
+    wrapped, bad_records = parse_wrapped_feed(read_table(spark, data_dir, "artist_feed_wrapped"))
+    rejects.unionByName(bad_records.drop("open_quote")).write.parquet(fresh_dir(spark, "artist-quarantine"))
+    merged = merge_exports(read_table(spark, data_dir, "artists"), [plain, wrapped])
+    return delimited.overwrite_table(merged, target or fresh_dir(spark, "artist_catalog"))
+
+
 def artist_feed_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type of each column of each export file as its values suggest, to see files that depart from the schema.
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 
+from oracle import data_dir
+from quarry.plans import artists
 from quarry.sources import wrapped
 
 
@@ -76,3 +79,35 @@ def test_records_that_were_cut_short_lose_no_others(spark, monkeypatch, block):
     found = wrapped.join_wrapped_lines(lines, "file", ["no"], always_begins=lambda text: text.startswith("#")).collect()
     expected = [(f, *r) for f, own in files.items() for r in plain_records(own, lambda line: line.startswith("#"))]
     assert sorted((r["file"], r["no"], r["record"], r["open_quote"]) for r in found) == sorted(expected)
+
+
+def typed(fields: list[str]) -> tuple:
+    """Catalogue values of ten raw fields."""
+    text = [f or None for f in fields]
+    number = [int(float(f)) if f and re.fullmatch(r"[+-]?\d+(\.0*)?", f) else None for f in text[7:9]]
+    return (*text[:7], *number, {"true": True, "false": False}.get((text[9] or "").lower()))
+
+
+def test_wrapped_exports_and_catalogue(spark):
+    path = data_dir("sf0.01")
+    rows = sorted(spark.read.parquet(f"{path}/artist_feed_wrapped.parquet").collect(), key=lambda r: (r["file_name"], r["line_no"], r["line_id"]))
+    expected = {}
+    for file in {r["file_name"] for r in rows}:
+        own = [r for r in rows if r["file_name"] == file and r["line_no"] > 1]
+        starts = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12},").match
+        for first, text, is_open in plain_records([r["line"].removesuffix("\r") for r in own], starts):
+            fields = next(csv.reader(io.StringIO(text, newline="")), [])
+            if len(fields) == 10 and not is_open:
+                expected[own[first]["line_id"]] = typed(fields)
+    found = artists.artist_feed_wrapped_parse(spark, path).collect()
+    assert {r["line_id"]: tuple(r)[3:] for r in found} == expected and len(found) == len(expected) > 100
+
+    catalogue = {r["mbid"]: tuple(r) for r in spark.read.parquet(f"{path}/artists.parquet").collect()}
+    plain = artists.artist_feed_parse(spark, path)
+    for line_id, row in sorted((r["line_id"], tuple(r)[3:]) for r in plain.collect()) + sorted(expected.items()):
+        if row[0] is not None:
+            catalogue[row[0]] = row
+    merged = artists.artist_catalog_refresh(spark, path)
+    assert sorted(map(str, map(tuple, merged.collect()))) == sorted(map(str, catalogue.values()))
+    again = artists.merge_exports(merged, [plain, artists.parse_wrapped_feed(spark.read.parquet(f"{path}/artist_feed_wrapped.parquet"))[0]])
+    assert again.exceptAll(merged).isEmpty() and again.count() == merged.count()
