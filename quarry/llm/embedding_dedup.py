@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def encode(x: np.ndarray, books: Codebooks, reach: float) -> tuple[np.ndarray, n
 
 
 def link_blocks(ids: np.ndarray, x: np.ndarray, cells: np.ndarray, codes: np.ndarray, weight: np.ndarray, asking: np.ndarray, q: np.ndarray,
-                inside: np.ndarray, copies: np.ndarray, books: Codebooks, cosine: float) -> tuple[np.ndarray, ...]:
+                inside: np.ndarray, copies: np.ndarray, length: np.ndarray, asked_length: np.ndarray, books: Codebooks, cosine: float) -> tuple[np.ndarray, ...]:
     """Links of the vectors ``asking`` with those of one region: ids, weights linked and smallest id connected inside the block.
 
     Vectors ``inside`` the region also stand among ``ids``; the smaller id of two then asks.
@@ -101,7 +103,7 @@ def link_blocks(ids: np.ndarray, x: np.ndarray, cells: np.ndarray, codes: np.nda
         a, b = np.nonzero(-2 * products <= most)
         for k in range(0, len(a), 65_536):
             c, d = a[k:k + 65_536] + lo, b[k:k + 65_536]
-            keep = (np.einsum("ij,ij->i", q[c], x[d]) >= cosine) & (~inside[c] | (asking[c] < ids[d]))
+            keep = (np.einsum("ij,ij->i", q[c], x[d]) >= cosine) & (~inside[c] | (asking[c] < ids[d])) & (asked_length[c] == length[d])
             pairs.append(np.stack([c[keep], d[keep]]))
     a, b = np.concatenate(pairs, axis=1)
     least, other = asking.copy(), ids.copy()
@@ -132,32 +134,22 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(run, "vec_id long, unit binary")
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """Links between vectors of a cosine similarity of ``cosine`` or more, and the groups that they form.
+def matrix(units: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
+    """Packed vectors as rows of ``size`` columns, shorter ones filled up with zeros."""
+    return np.frombuffer(b"".join(u.ljust(8 * size, b"\0") for u in units.to_pylist())).reshape(len(units), size)
 
-    Reads vec_id and embedding; other columns are ignored. Returns vec_id, n_links (other
-    vectors linked directly), component_id (smallest vec_id reachable, itself included) and
-    kept (whether it is that smallest one), one row per input row. Vectors that are null,
-    zero or hold null or non-finite components link with nothing, nor do those of another
-    length than most.
-    """
-    context = vectors.sparkSession.sparkContext
-    all_rows = written(unit_vectors(vectors).withColumn("print", F.md5("unit")), "units")
-    usual = all_rows.where("unit is not null").groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 8
-    sets = written(all_rows.where(F.length("unit") == size).groupBy("print").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "distinct-units")
-    total = sets.count()
-    sample = sets.select("unit").orderBy(F.xxhash64("print")).limit(SAMPLE).toArrow()["unit"].to_pylist()
-    if not sample:
-        return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    read = lambda column: np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
-    shared = context.broadcast(fit_codebooks(np.frombuffer(b"".join(sample)).reshape(len(sample), -1), total))
+
+def vector_links(sets: DataFrame, cosine: float) -> DataFrame:
+    """Links within ``sets`` (vec_id, copies, unit, print), which must not be empty: vec_id, links (copies linked) and least, an id it is connected with."""
+    total, size = sets.agg(F.count("*"), F.max(F.length("unit")) / 8).first()
+    size = int(size)
+    sample = sets.select("unit").orderBy(F.xxhash64("print")).limit(SAMPLE).toArrow()["unit"]
+    shared = sets.sparkSession.sparkContext.broadcast(fit_codebooks(matrix(sample, size), total))
     reach = (2 - 2 * cosine) ** 0.5
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
-            own, codes, probes = encode(read(batch["unit"]), shared.value, reach)
+            own, codes, probes = encode(matrix(batch["unit"], size), shared.value, reach)
             yield pa.record_batch({
                 "vec_id": batch["vec_id"], "copies": batch["copies"], "unit": batch["unit"], "cell": pa.array(own.astype(np.int32)),
                 "region": pa.array(shared.value.regions[own].astype(np.int32)), "codes": pa.array([c.tobytes() for c in codes], pa.binary()),
@@ -174,24 +166,46 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     left = lists.drop("probes").join(blocks, "region").withColumn("i", some("lists")).withColumn("j", every("asks"))
     right = probes.join(blocks, "region").withColumn("j", some("asks")).withColumn("i", every("lists"))
 
+    lengths = lambda table: pc.binary_length(table["unit"]).to_numpy()
+
     def link(own: pa.Table, asking: pa.Table) -> pa.Table:
         if not own.num_rows or not asking.num_rows:
             return pa.table({c: pa.array([], pa.int64()) for c in ("vec_id", "links", "least")})
         codes = np.frombuffer(b"".join(own["codes"].to_pylist()), np.uint8).reshape(own.num_rows, -1)
-        found = link_blocks(own["vec_id"].to_numpy(), read(own["unit"]), own["cell"].to_numpy(), codes, own["copies"].to_numpy(),
-                            asking["vec_id"].to_numpy(), read(asking["unit"]), asking["home"].to_numpy() == asking["region"].to_numpy(),
-                            asking["copies"].to_numpy(), shared.value, cosine)
+        found = link_blocks(own["vec_id"].to_numpy(), matrix(own["unit"], size), own["cell"].to_numpy(), codes, own["copies"].to_numpy(),
+                            asking["vec_id"].to_numpy(), matrix(asking["unit"], size), asking["home"].to_numpy() == asking["region"].to_numpy(),
+                            asking["copies"].to_numpy(), lengths(own), lengths(asking), shared.value, cosine)
         return pa.table(dict(zip(("vec_id", "links", "least"), found)))
 
     key, sent = ["region", "i", "j"], ["vec_id", "copies", "unit", "home"]
     right = right.select(*key, *sent).toDF(*key, *sent)  # columns of their own, as both sides come from one table
-    links = written(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
+    return written(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
         link, "vec_id long, links long, least long"), "vector-links")
+
+
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """Links between vectors of a cosine similarity of ``cosine`` or more, and the groups that they form.
+
+    Reads vec_id and embedding; other columns are ignored. Returns vec_id, n_links (other
+    vectors linked directly), component_id (smallest vec_id reachable, itself included) and
+    kept (whether it is that smallest one), one row per input row. Vectors that are null,
+    zero or hold null or non-finite components link with nothing. Vectors of several lengths
+    may be mixed and link with those of their own length only; up to twice as long ones share
+    an index. An empty table gives an empty one.
+    """
+    all_rows = written(unit_vectors(vectors).withColumn("print", F.md5("unit")), "units")
+    sets = written(all_rows.where("unit is not null").groupBy("print").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "distinct-units")
+    scale = F.floor(F.log2(F.length("unit")))
+    scales = [r[0] for r in sets.select(scale).distinct().collect()]  # 31 at most
+    if not scales:
+        return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    links = reduce(DataFrame.unionAll, [vector_links(sets.where(scale == s), cosine) for s in sorted(scales)])
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     labels = written(sets.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         "print", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id")), "labels")
-    found = all_rows.where(F.length("unit") == size).join(labels, "print").select("vec_id", "n_links", "component_id").unionAll(
-        all_rows.where(f"unit is null or length(unit) <> {size}").select("vec_id", F.lit(0).cast("long"), "vec_id"))
+    found = all_rows.where("unit is not null").join(labels, "print").select("vec_id", "n_links", "component_id").unionAll(
+        all_rows.where("unit is null").select("vec_id", F.lit(0).cast("long"), "vec_id"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
