@@ -178,19 +178,16 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         """Pairs sharing a bucket in any of the first ``num_tables`` tables with cosine distance
         strictly below ``threshold``: ``id_a, id_b, distance, signature_distance``.
 
-        Close pairs come from the exact prefix-filtered cosine join and the bucket
+        Close pairs come from an exact join over regions of the space and the bucket
         condition filters them, so no bucket is expanded into all of its pairs. With
         ``right=None`` it is a self-join returning each pair once (``id_a < id_b``).
         """
-        from quarry.functions.vectors import to_sparse
-        from quarry.operators.similarity import cosine_join
+        from quarry.operators.metric_join import close_vectors
 
         tables = num_tables or self.getNumHashTables()
-        vec = self.getInputCol()
-        a = self.with_mask(left).select(F.col(id_col), to_sparse(F.col(vec)).alias("_sparse"), "mask")
-        b = a if right is None else \
-            self.with_mask(right).select(F.col(id_col), to_sparse(F.col(vec)).alias("_sparse"), "mask")
-        pairs = cosine_join(a, None if right is None else b, id_col, "_sparse", 1.0 - threshold)
+        a = self.with_mask(left)
+        b = a if right is None else self.with_mask(right)
+        pairs = close_vectors(a, None if right is None else b, id_col, self.getInputCol(), 1.0 - threshold)
         pairs = pairs.select("id_a", "id_b", (F.lit(1.0) - F.col("similarity")).alias("distance")) \
                      .where(F.col("distance") < F.lit(threshold))
         ma = a.select(F.col(id_col).alias("id_a"), F.col("mask").alias("_ma"))

@@ -2,7 +2,7 @@
 nearest neighbours, and neighbour rating prediction with a parameter grid.
 
 Only *usable* vectors count: not NULL and not all zeros. Close pairs are found by
-the exact prefix-filtered cosine join; hashing then acts as the bucket filter the
+regions around pivots, those of neighbour prediction by a prefix-filtered join; hashing then acts as the bucket filter the
 queries define, so no step enumerates all pairs inside a bucket.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import to_sparse
 from quarry.operators import neighbors as nb
 from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, usable
+from quarry.operators.metric_join import close_vectors
 from quarry.operators.rows import keyed_split, top_k
-from quarry.operators.similarity import cosine_join
 from quarry.session import fresh_dir
 from quarry.tables import read_table
 
@@ -69,8 +69,7 @@ def lsh_model_save_load(spark: SparkSession, data_dir: str, path: str | None = N
 
 def close_pairs(vectors: DataFrame, max_distance: float) -> DataFrame:
     """Exact pairs of usable vectors within cosine distance ``< max_distance``."""
-    sparse = vectors.select("vec_id", to_sparse(F.col("features")).alias("sparse"))
-    pairs = cosine_join(sparse, None, "vec_id", "sparse", 1.0 - max_distance)
+    pairs = close_vectors(vectors, None, "vec_id", "features", 1.0 - max_distance)
     return (pairs.select(F.col("id_a").alias("vec_id_a"), F.col("id_b").alias("vec_id_b"),
                          (F.lit(1.0) - F.col("similarity")).alias("distance"))
             .where(F.col("distance") < F.lit(max_distance)))
