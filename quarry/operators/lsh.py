@@ -24,7 +24,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
 from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable,
                              MLReader, MLWritable, MLWriter)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
@@ -221,6 +221,35 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         dist = cands.select(F.col(id_col), cosine_distance(F.col(self.getInputCol()), key_vec).alias("distance"))
         return top_k(dist, [F.col("distance").asc(), F.col(id_col).asc()], k).select("rank", id_col, "distance")
 
+    def nearest_probed(self, dataset: DataFrame, key: list[float], k: int, id_col: str, candidates: int) -> DataFrame:
+        """The ``k`` rows closest to the ``key`` vector among about ``candidates`` from the buckets next to its own.
+
+        Buckets are opened in the order of their distance from the key (Lv et al., Multi-Probe
+        LSH, VLDB 2007): how far, squared and summed, the key lies from the planes that part
+        it from the bucket. They go on until they hold ``candidates`` rows, so k rows come back
+        also where the key's own buckets are empty, if there are as many: ``rank, id, distance``.
+        More tables and more candidates find more of the true neighbours.
+        """
+        from quarry.functions.vectors import cosine_distance
+        from quarry.operators.rows import top_k
+
+        if len(key) != self.dimension:
+            raise ValueError(f"key has {len(key)} values, the model expects {self.dimension}")
+        gaps = [sum(x * s for x, s in zip(key, plane)) for plane in self.planes]
+        bits = self.getBitsPerTable()
+        apart = [F.when(F.get(self.getOutputCol(), p) != (1 if gap >= -self.getOrDefault(self.tolerance) else -1), gap * gap).otherwise(0.0)
+                 for p, gap in enumerate(gaps)]
+        tables = [sum(apart[t + 1:t + bits], apart[t]) for t in range(0, len(apart), bits)]
+        probe = F.least(*tables) if len(tables) > 1 else tables[0]
+        scored = self.hash_usable(dataset).withColumn("_probe", probe)
+        # one row per distinct distance, at most 2^bits for each table; only as many as there are candidates count
+        sizes = scored.groupBy("_probe").agg(F.count(F.lit(1)).alias("_rows")).orderBy("_probe").limit(max(candidates, k))
+        before = F.sum("_rows").over(Window.orderBy("_probe").rowsBetween(Window.unboundedPreceding, -1))
+        last = sizes.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < max(candidates, k)).agg(F.max("_probe")).scalar()
+        near = scored.where(F.col("_probe") <= last)
+        dist = near.select(F.col(id_col), cosine_distance(dense(near, self.getInputCol()), F.lit(np.array(key, float))).alias("distance"))
+        return top_k(dist, [F.col("distance").asc(), F.col(id_col).asc()], k).select("rank", id_col, "distance")
+
     # ------------------------------------------------------------ persistence
 
     def write(self) -> MLWriter:

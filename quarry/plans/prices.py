@@ -8,12 +8,12 @@ aggregation, so a huge file is still summarised by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_number
 from quarry.operators.moments import merge_moments, moments
-from quarry.operators.rows import distinct_by_key, head_tail
+from quarry.operators.rows import distinct_by_key, head_tail, with_row_number
 from quarry.session import fresh_dir
 from quarry.tables import read_table
 
@@ -98,15 +98,14 @@ def price_file_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
 def price_lines_preview_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price line with its value and its place from either end of the file.
 
-    Shows quarantined lines (without a value) in context. A file is one export of bounded
-    length, so its lines are numbered in one window.
+    Shows quarantined lines (without a value) in context. All lines are numbered in one
+    order over many tasks; a file's first and last number then give the places in it.
     """
-    lines = with_values(read_table(spark, data_dir, "price_lines"))
-    file = Window.partitionBy("file_name")
-    place = F.row_number().over(file.orderBy("line_no", "line_id")).cast("bigint")
-    return (lines.withColumn("from_start", place)
-            .withColumn("from_end", F.count(F.lit(1)).over(file) - F.col("from_start") + 1)
-            .select("line_id", "file_name", "line_no", "line", "value", "from_start", "from_end"))
+    lines = with_row_number(with_values(read_table(spark, data_dir, "price_lines")), ["file_name", "line_no", "line_id"], "row")
+    files = lines.groupBy("file_name").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    return lines.join(files, "file_name").select(
+        "line_id", "file_name", "line_no", "line", "value", (F.col("row") - F.col("first") + 1).alias("from_start"),
+        (F.col("last") - F.col("row") + 1).alias("from_end"))
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB), checked by the tests

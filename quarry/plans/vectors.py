@@ -152,6 +152,18 @@ def vector_lsh_nearest(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return model.nearest(vectors, list(key_row["features"]), k, "vec_id")
 
 
+def vector_nearest_probed(spark: SparkSession, data_dir: str, k: int = 10, candidates: int = 1000) -> DataFrame:
+    """The ``k`` vectors nearest to the one with the smallest id, itself included, from small buckets next to its own.
+
+    With eight bits per table a bucket holds few rows, so neighbouring ones are opened until
+    they hold ``candidates`` rows.
+    """
+    vectors = usable_vectors(spark, data_dir)
+    model = CosineLSH(numHashTables=JOIN_TABLES, bitsPerTable=8, seed=SEED).fit(vectors)
+    key = top_k(vectors, [F.col("vec_id").asc()], 1, rank_col=None).select("features").first()
+    return model.nearest_probed(vectors, list(key["features"]), k, "vec_id", candidates)
+
+
 # ---------------------------------------------------------------- neighbour prediction
 
 def split_vectors(spark: SparkSession, data_dir: str, tables: int = max(GRID_TABLES)) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,22 @@ def test_cosine_join_equals_brute_force(spark, t):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_probing_neighbouring_buckets_finds_the_nearest_rows(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(9999, [0.0] * 16), (9998, None)], "id long, features array<double>")
+    model = CosineLSH(numHashTables=6, bitsPerTable=8, seed=2).fit(df)  # evenly spread vectors are the hardest case
+    unit, found = x / np.linalg.norm(x, axis=1)[:, None], 0
+    for key in range(3):
+        vector = (x[key] + 0.3 * rng.normal(size=16)).tolist()
+        nearest = np.argsort(-unit @ np.array(vector))[:10]
+        got = model.nearest_probed(df, vector, 10, "id", candidates=400).collect()
+        assert [r["rank"] for r in got] == list(range(1, 11))
+        found += len({r["id"] for r in got} & set(nearest.tolist()))
+    assert found / 30 >= 0.9
+    lonely = (-x[:3].mean(axis=0) * 100).tolist()
+    everything = model.nearest_probed(df.where("id < 20"), lonely, 10, "id", candidates=5000).collect()
+    assert [r["id"] for r in everything] == np.argsort(-unit[:20] @ np.array(lonely), kind="stable")[:10].tolist()
+    assert model.nearest_probed(df.limit(0), lonely, 10, "id", candidates=50).collect() == []
