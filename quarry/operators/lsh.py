@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from quarry.functions.hashing import h32_py
 from quarry.functions.vectors import weighted_sum
+from quarry.tables import written
 
 
 class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed):
@@ -241,7 +242,8 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
                  for p, gap in enumerate(gaps)]
         tables = [sum(apart[t + 1:t + bits], apart[t]) for t in range(0, len(apart), bits)]
         probe = F.least(*tables) if len(tables) > 1 else tables[0]
-        scored = self.hash_usable(dataset).withColumn("_probe", probe)
+        hashed = written(self.hash_usable(dataset).select(id_col, self.getInputCol(), self.getOutputCol()), "hashed-vectors")
+        scored = hashed.withColumn("_probe", probe)
         # one row per distinct distance, at most 2^bits for each table; only as many as there are candidates count
         sizes = scored.groupBy("_probe").agg(F.count(F.lit(1)).alias("_rows")).orderBy("_probe").limit(max(candidates, k))
         before = F.sum("_rows").over(Window.orderBy("_probe").rowsBetween(Window.unboundedPreceding, -1))

@@ -1,8 +1,8 @@
 """Linear regression with a squared penalty on sparse vectors, solved exactly from one pass.
 
 Each task adds up the products of all columns of its rows. Their number depends on the
-vector's size, not on the rows, so the sums of all tasks are added by column, in two levels,
-and solved on the driver.
+vector's size, not on the rows, so the sums of all tasks are added by bands of the matrix, in two
+levels, and solved on the driver.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.bucket_neighbors import BLOCK, dense_rows
 
-#: Sums of a column that meet at the end; as many groups of tasks are added up before.
-TASKS_TOGETHER = 64
+#: Rows of the matrix that are added up together, and sums of such a band that meet at the end.
+BAND, TASKS_TOGETHER = 64, 64
 
 
 @dataclass
@@ -38,23 +38,27 @@ class RidgeModel:
 
 def fit(rows: DataFrame, size: int, penalty: float) -> RidgeModel:
     """Weights w and bias b that minimise mean((w.x + b - rating)^2) + penalty * |w|^2 over ``rows`` (slots, weights, rating)."""
+    side = size + 2
+
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 2, size + 2))
+        total = np.zeros((side, side))
         for part in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
             x = np.column_stack([dense_rows(part["slots"], part["weights"], size), np.ones(part.num_rows), part["rating"].to_numpy()])
             total += x.T @ x
-        yield pa.record_batch({"number": pa.array(np.arange(size + 2)), "sums": pa.array(list(total), pa.list_(pa.float64()))})
+        bands = [total[i:i + BAND].ravel() for i in range(0, side, BAND)]
+        yield pa.record_batch({"band": pa.array(np.arange(len(bands))), "sums": pa.array(bands, pa.list_(pa.float64()))})
 
     def add(table: pa.Table) -> pa.Table:
-        return pa.table({"number": table["number"][:1], "sums": pa.array([np.sum(table["sums"].to_pylist(), axis=0)], pa.list_(pa.float64()))})
+        total = table["sums"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).sum(axis=0)
+        return pa.table({"band": table["band"][:1], "sums": pa.array([total], pa.list_(pa.float64()))})
 
-    kind = "number long, sums array<double>"
+    kind = "band long, sums array<double>"
     found = rows.select("slots", "weights", "rating").mapInArrow(products, kind)
     part = F.pmod(F.spark_partition_id(), F.lit(TASKS_TOGETHER))
-    found = found.withColumn("part", part).groupBy("number", "part").applyInArrow(add, kind).groupBy("number").applyInArrow(add, kind)
-    total = np.zeros((size + 2, size + 2))
-    for number, sums in found.collect():  # size + 2 rows
-        total[number] = sums
+    found = found.withColumn("part", part).groupBy("band", "part").applyInArrow(add, kind).groupBy("band").applyInArrow(add, kind)
+    total = np.zeros((side, side))
+    for band, sums in found.collect():  # the matrix in bands
+        total[band * BAND:(band + 1) * BAND] = np.reshape(sums, (-1, side))
     n = total[size, size]
     if not n:
         return RidgeModel(np.zeros(size), None, None)

@@ -29,6 +29,7 @@ from quarry.plans.artists import parse_artist_feed
 from quarry.plans.prices import with_values
 from quarry.plans.review_ratings import fit_rating_model, rated_reviews
 from quarry.session import fresh_dir
+from quarry.streaming.changelog import keep_changes, read_current
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -166,11 +167,11 @@ def hotel_rating_stream(spark: SparkSession, data_dir: str, target: str | None =
 
 def document_frequency_stream(reviews: DataFrame, table: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Keep the number of distinct reviews containing each clean word in ``table``."""
+    """Keep the number of distinct reviews containing each clean word in ``table``, a log of changed words."""
     words = distinct_review_stream(reviews).select(
         F.explode(F.array_distinct(clean_tokens(F.col("review")))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot(table))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(keep_changes(table, ["word"]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -182,7 +183,7 @@ def review_document_frequency_stream(spark: SparkSession, data_dir: str, target:
     schema = _table_schema(spark, data_dir, "reviews")
     _run(document_frequency_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
                                    f"{root}/table", f"{root}/_checkpoint"))
-    return read_summary(spark, f"{root}/table")
+    return read_current(spark, f"{root}/table", ["word"])
 
 
 # ---------------------------------------------------------------- prices

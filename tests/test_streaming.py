@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from quarry.plans import artists, prices, reviews, text
 from quarry.streaming import jobs
+from quarry.streaming.changelog import read_current
 
 REVIEW_SCHEMA = "review_id long, hotel_id long, posted_at timestamp, loaded_at timestamp, rating int, review string"
 
@@ -124,7 +125,7 @@ def test_review_streams_equal_batch_in_any_order(spark, tmp_path):
     jobs._run(jobs.document_frequency_stream(_feed(spark, feed, table.schema), counts, ckpt))
     table.where(F.pmod("review_id", F.lit(3)) == 1).coalesce(1).write.parquet(f"{feed}/p1")
     jobs._run(jobs.document_frequency_stream(_feed(spark, feed, table.schema), counts, ckpt))
-    assert sorted(jobs.read_summary(spark, counts).collect()) == sorted(text.review_document_frequency(spark, path).collect())
+    assert sorted(read_current(spark, counts, ["word"]).collect()) == sorted(text.review_document_frequency(spark, path).collect())
 
 
 def test_streamed_partials_stay_exact_for_large_means(spark, tmp_path):
