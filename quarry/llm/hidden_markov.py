@@ -6,7 +6,10 @@ have smoothed corpus frequencies. So every text has a proper probability, and tr
 keeps no more than ``STATES`` times ``CLASSES`` numbers.
 
 Each task adds up the expected counts of its texts; Spark sums them, and the driver turns
-the sums into the next model. Scoring runs the scaled forward recursion over whole texts.
+the sums into the next model. Both training and scoring treat a text as one chain, however
+long it is: the states before and after each piece of a long text follow from products of
+small matrices, so that its pieces can then be worked off side by side, a bounded number of
+words at a time.
 Word counts needed for that are sent along for the most frequent words and joined for the
 rest.
 """
@@ -30,8 +33,8 @@ END_CLASS, END_CODE = CLASSES - 1, -1
 SMOOTHING = 0.1
 #: Word counts sent to every executor; the counts of rarer words are joined.
 FREQUENT_WORDS = 1 << 18
-#: In training, long texts count as chains of this many words.
-CHAIN = 512
+#: Long texts are worked off in pieces of this many words, and so many words are held at once.
+PIECE, WORDS_AT_ONCE = 2048, 1 << 19
 TEXT_BYTES = 8 << 20
 _SLOTS = 1 << 18
 
@@ -117,18 +120,22 @@ def observe(texts: pa.Array, known: Vocabulary) -> tuple:
     return words, alone, kind, chain, first
 
 
-def forward(model: Model, chain: np.ndarray, first: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Scaled forward recursion over all chains: natural log-likelihoods and, if wanted, state shares and scales."""
+def forward(model: Model, chain: np.ndarray, first: np.ndarray, keep: bool,
+            prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Scaled forward recursion over all chains: natural log-likelihoods and, if wanted, state shares and scales.
+
+    ``prior`` has the state shares that each chain begins with, those of a text's start if it isn't given.
+    """
     order, active = lockstep(first)
     begin = first[:-1][order]
     total = np.zeros(len(order))
     shares = np.zeros((len(chain), len(model.start))) if keep else None
     scales = np.ones(len(chain)) if keep else None
     emits = np.ascontiguousarray(model.emits.T)
-    now = np.zeros((len(order), len(model.start)))
+    now = np.tile(model.start, (len(order), 1)) if prior is None else prior[order]
     for step, k in enumerate(active.tolist()):
         at = begin[:k] + step
-        now = (now[:k] @ model.moves if step else np.tile(model.start, (k, 1))) * emits[chain[at]]
+        now = (now[:k] @ model.moves if step else now[:k]) * emits[chain[at]]
         scale = now.sum(axis=1)
         now /= scale[:, None]
         total[:k] += np.log(scale)
@@ -139,25 +146,99 @@ def forward(model: Model, chain: np.ndarray, first: np.ndarray, keep: bool) -> t
     return out, shares, scales
 
 
+def piece_products(model: Model, chain: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """For each piece the matrix, up to a factor, that takes state shares at its first word to those at its last."""
+    order, active = lockstep(np.concatenate([[0], np.cumsum(length)]))
+    begin, size = begin[order], len(model.start)
+    emits = np.ascontiguousarray(model.emits.T)
+    now = np.tile(np.eye(size), (len(order), 1, 1))
+    for step, k in enumerate(active.tolist()):
+        part = now[:k]
+        if step:
+            part[:] = (part.reshape(-1, size) @ model.moves).reshape(part.shape)
+        part *= emits[chain[begin[:k] + step]][:, None, :]
+        if step % 8 == 7:
+            part /= part.sum(axis=(1, 2), keepdims=True)
+    out = np.empty_like(now)
+    out[order] = now / now.sum(axis=(1, 2), keepdims=True)
+    return out
+
+
+@dataclass
+class Pieces:
+    """Texts in pieces: where each begins (and the last ends), whether a text begins there, and what surrounds it.
+
+    ``before`` has the state shares at the word before a piece (zeros where a text begins),
+    ``after`` how likely each state at the piece's last word makes the rest of the text, up to a factor.
+    """
+
+    first: np.ndarray
+    head: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    def prior(self, model: Model) -> np.ndarray:
+        return np.where(self.head[:, None], model.start, self.before @ model.moves)
+
+
+def cut_chains(model: Model, chain: np.ndarray, first: np.ndarray, look_ahead: bool) -> Pieces:
+    """Cut long texts into pieces; ``after`` is worked out only with ``look_ahead``."""
+    many = -(-np.diff(first) // PIECE)
+    number = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    cuts = np.append(np.repeat(first[:-1], many) + number * PIECE, first[-1])
+    found = Pieces(cuts, number == 0, np.zeros((len(number), len(model.start))), np.ones((len(number), len(model.start))))
+    split = np.flatnonzero(np.repeat(many > 1, many))
+    if not len(split):
+        return found
+    products = dict(zip(split.tolist(), piece_products(model, chain, cuts[split], np.diff(cuts)[split])))
+    inner = split[~found.head[split]].tolist()
+    for i in inner:
+        start = model.start if found.head[i - 1] else found.before[i - 1] @ model.moves
+        now = start @ products[i - 1]
+        found.before[i] = now / now.sum()
+    for i in reversed(inner) if look_ahead else ():
+        now = model.moves @ (products[i] @ found.after[i])
+        found.after[i - 1] = now / now.sum()
+    return found
+
+
+def likelihoods(model: Model, chain: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Natural log-likelihood of each text."""
+    pieces = cut_chains(model, chain, first, look_ahead=False)
+    if not len(pieces.head):
+        return np.zeros(0)
+    return np.add.reduceat(forward(model, chain, pieces.first, False, pieces.prior(model))[0], np.flatnonzero(pieces.head))
+
+
 def expected_counts(model: Model, chain: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and emissions (one row each, states after each other) of the chains."""
-    _, shares, scales = forward(model, chain, first, True)
-    order, active = lockstep(first)
-    begin, size = first[:-1][order], len(model.start)
+    """Expected starts, moves and emissions (one row each, states after each other) of the texts."""
+    pieces = cut_chains(model, chain, first, look_ahead=True)
+    prior, size = pieces.prior(model), len(model.start)
     emits = np.ascontiguousarray(model.emits.T)
-    moves = np.zeros((size, size))
-    back = np.ones((len(order), size))
-    for step in range(len(active) - 1, 0, -1):
-        at = begin[:active[step]] + step
-        own = back[:len(at)]
-        ahead = emits[chain[at]] * own / scales[at][:, None]
-        shares[at] *= own
-        moves += shares[at - 1].T @ ahead
-        back[:len(at)] = ahead @ model.moves.T
-    if len(active):
-        shares[begin[:active[0]]] *= back[:active[0]]
-    emitted = [np.bincount(chain, weights=shares[:, s], minlength=CLASSES) for s in range(size)]
-    return np.concatenate([shares[begin].sum(axis=0), (moves * model.moves).ravel(), *emitted])
+    starts, moves, emitted = np.zeros(size), np.zeros((size, size)), np.zeros((size, model.emits.shape[1]))
+    lo = 0
+    while lo < len(prior):
+        hi = max(lo + 1, int(np.searchsorted(pieces.first, pieces.first[lo] + WORDS_AT_ONCE, "right")) - 1)
+        part = chain[pieces.first[lo]: pieces.first[hi]]
+        cuts = pieces.first[lo: hi + 1] - pieces.first[lo]
+        _, shares, scales = forward(model, part, cuts, True, prior[lo:hi])
+        order, active = lockstep(cuts)
+        begin, last = cuts[:-1][order], cuts[1:][order] - 1
+        back = pieces.after[lo:hi][order]
+        back /= (shares[last] * back).sum(axis=1, keepdims=True)
+        for step in range(len(active) - 1, 0, -1):
+            at = begin[:active[step]] + step
+            own = back[:len(at)]
+            ahead = emits[part[at]] * own / scales[at][:, None]
+            shares[at] *= own
+            moves += shares[at - 1].T @ ahead
+            back[:len(at)] = ahead @ model.moves.T
+        moves += pieces.before[lo:hi][order].T @ (emits[part[begin]] * back / scales[begin][:, None])
+        shares[begin] *= back
+        starts += shares[cuts[:-1][pieces.head[lo:hi]]].sum(axis=0)
+        emitted += [np.bincount(part, weights=shares[:, s], minlength=emitted.shape[1]) for s in range(size)]
+        lo = hi
+    return np.concatenate([starts, (moves * model.moves).ravel(), emitted.ravel()])
 
 
 def first_model(known: Vocabulary) -> Model:
@@ -180,8 +261,7 @@ def train(docs: DataFrame, known: Vocabulary, rounds: int, report: Callable[[int
             sums = np.zeros(STATES * (1 + STATES + CLASSES))
             for batch in (p for b in batches for p in split_batches(b)):
                 *_, chain, first = observe(batch.column(0), words.value)
-                cuts = np.unique(np.concatenate([first, *(np.arange(a, b, CHAIN) for a, b in zip(first[:-1], first[1:]) if b - a > CHAIN)]))
-                sums += expected_counts(shared.value, chain, cuts)
+                sums += expected_counts(shared.value, chain, first)
             some = np.flatnonzero(sums)
             yield pa.record_batch({"slot": pa.array(some), "x": pa.array(sums[some])})
 
@@ -221,7 +301,7 @@ def score(docs: DataFrame, training: DataFrame, rounds: int = 4) -> DataFrame:
         end_count = known.weight[END_CLASS]
         for batch in (p for b in batches for p in split_batches(b, size=TEXT_BYTES)):
             words, alone, kind, chain, first = observe(batch.column(1), known)
-            likelihood = forward(model, chain, first, False)[0] / np.log(10)
+            likelihood = likelihoods(model, chain, first) / np.log(10)
             code = words.code.view(np.int64)
             at = np.minimum(np.searchsorted(known.codes, code), max(len(known.codes) - 1, 0))
             frequent = known.codes[at] == code if len(known.codes) else np.zeros(len(code), bool)
