@@ -34,7 +34,7 @@ SMOOTHING = 0.1
 #: Word counts sent to every executor; the counts of rarer words are joined.
 FREQUENT_WORDS = 1 << 18
 #: Long texts are worked off in pieces of this many words, and so many words are held at once.
-PIECE, WORDS_AT_ONCE = 2048, 1 << 19
+PIECE, WORDS_AT_ONCE = 2048, 1 << 20
 TEXT_BYTES = 8 << 20
 _SLOTS = 1 << 18
 
