@@ -30,18 +30,16 @@ from quarry.plans.prices import with_values
 from quarry.plans.review_ratings import fit_rating_model, rated_reviews
 from quarry.session import fresh_dir
 from quarry.streaming.changelog import keep_changes, read_current
+from quarry.tables import read_table
 
 
-def read_feed(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the table ``name`` of ``data_dir``: one Parquet file, or a folder that new files are added to."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def _table_schema(spark: SparkSession, folder: str, name: str):
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    # a stream takes a single file only through a pattern, so the name is one with a single choice
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -90,8 +88,7 @@ def load_artist_stream(lines: DataFrame, catalog: str, quarantine: str, checkpoi
 def artist_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the artist export lines into the catalogue table, quarantining bad lines."""
     root = target or fresh_dir(spark, "artist_stream")
-    schema = _table_schema(spark, data_dir, "artist_feed")
-    _run(load_artist_stream(read_feed(spark, data_dir, "artist_feed.parquet", schema),
+    _run(load_artist_stream(read_feed(spark, data_dir, "artist_feed"),
                             f"{root}/catalog", f"{root}/quarantine", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/catalog").drop("batch")
 
@@ -115,8 +112,7 @@ def ingest_review_stream(reviews: DataFrame, table: str, checkpoint: str,
 def review_ingest_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the review feed into a table holding each review once."""
     root = target or fresh_dir(spark, "review_stream")
-    schema = _table_schema(spark, data_dir, "reviews")
-    _run(ingest_review_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
+    _run(ingest_review_stream(read_feed(spark, data_dir, "reviews"),
                               f"{root}/table", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
@@ -134,8 +130,7 @@ def review_rating_stream_score(spark: SparkSession, data_dir: str, target: str |
     """Fit and save the rating regression, then score the review feed as a stream with the loaded model."""
     root = target or fresh_dir(spark, "rating_stream")
     fit_rating_model(rated_reviews(spark, data_dir).where("split = 'train'")).save(f"{root}/model")
-    schema = _table_schema(spark, data_dir, "reviews")
-    _run(score_review_stream(read_feed(spark, data_dir, "reviews.parquet", schema), PipelineModel.load(f"{root}/model"),
+    _run(score_review_stream(read_feed(spark, data_dir, "reviews"), PipelineModel.load(f"{root}/model"),
                              f"{root}/table", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
@@ -159,8 +154,7 @@ def hotel_summary_stream(reviews: DataFrame, table: str, checkpoint: str,
 def hotel_rating_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the review feed into current per-hotel rating summaries."""
     root = target or fresh_dir(spark, "hotel_stream")
-    schema = _table_schema(spark, data_dir, "reviews")
-    _run(hotel_summary_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
+    _run(hotel_summary_stream(read_feed(spark, data_dir, "reviews"),
                               f"{root}/table", f"{root}/_checkpoint"))
     return read_summary(spark, f"{root}/table")
 
@@ -180,8 +174,7 @@ def document_frequency_stream(reviews: DataFrame, table: str, checkpoint: str,
 def review_document_frequency_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the review feed into current document frequencies of clean words."""
     root = target or fresh_dir(spark, "df_stream")
-    schema = _table_schema(spark, data_dir, "reviews")
-    _run(document_frequency_stream(read_feed(spark, data_dir, "reviews.parquet", schema),
+    _run(document_frequency_stream(read_feed(spark, data_dir, "reviews"),
                                    f"{root}/table", f"{root}/_checkpoint"))
     return read_current(spark, f"{root}/table", ["word"])
 
@@ -202,8 +195,7 @@ def price_moments_running(lines: DataFrame, table: str, checkpoint: str,
 def price_moments_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream price lines into running per-file summaries."""
     root = target or fresh_dir(spark, "price_stream")
-    schema = _table_schema(spark, data_dir, "price_lines")
-    _run(price_moments_running(read_feed(spark, data_dir, "price_lines.parquet", schema),
+    _run(price_moments_running(read_feed(spark, data_dir, "price_lines"),
                                f"{root}/table", f"{root}/_checkpoint"))
     return read_summary(spark, f"{root}/table")
 
@@ -233,7 +225,6 @@ def merged_partials_running(partials: DataFrame, table: str, checkpoint: str,
 def price_partials_stream_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream partial price summaries into one current merged summary."""
     root = target or fresh_dir(spark, "partials_stream")
-    schema = _table_schema(spark, data_dir, "price_partials")
-    _run(merged_partials_running(read_feed(spark, data_dir, "price_partials.parquet", schema),
+    _run(merged_partials_running(read_feed(spark, data_dir, "price_partials"),
                                  f"{root}/table", f"{root}/_checkpoint"))
     return read_summary(spark, f"{root}/table")

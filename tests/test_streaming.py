@@ -139,3 +139,16 @@ def test_streamed_partials_stay_exact_for_large_means(spark, tmp_path):
     jobs._run(jobs.merged_partials_running(_feed(spark, feed, schema), table, ckpt))
     row = jobs.read_summary(spark, table).first()
     assert (row["n"], row["mean"]) == (24, 1e9 + 1) and row["variance"] == pytest.approx(1 + 2 / 3, abs=1e-6)
+
+
+def _table_of_files(spark, folder, name, rows, schema):
+    """Write a table as a folder with one file for each row."""
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_artist_stream_reads_a_table_of_several_files(spark, tmp_path):
+    lines = [(i, "a.csv", i, f"id{i},Name,Name,,,,,1,2,False") for i in (2, 3)]  # made up for the test
+    folder = _table_of_files(spark, tmp_path, "artist_feed", lines, "line_id long, file_name string, line_no int, line string")
+    assert jobs.artist_feed_stream_load(spark, folder).count() == 2
