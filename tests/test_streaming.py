@@ -152,3 +152,9 @@ def test_artist_stream_reads_a_table_of_several_files(spark, tmp_path):
     lines = [(i, "a.csv", i, f"id{i},Name,Name,,,,,1,2,False") for i in (2, 3)]  # made up for the test
     folder = _table_of_files(spark, tmp_path, "artist_feed", lines, "line_id long, file_name string, line_no int, line string")
     assert jobs.artist_feed_stream_load(spark, folder).count() == 2
+
+
+def test_hotel_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [_review(1, 10, 3, 5, "a"), _review(2, 10, 5, 3, "b")]  # made up for the test
+    got = jobs.hotel_rating_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(10, 2, 2, 4.0, 1.0)]
