@@ -158,3 +158,9 @@ def test_hotel_stream_reads_a_table_of_several_files(spark, tmp_path):
     rows = [_review(1, 10, 3, 5, "a"), _review(2, 10, 5, 3, "b")]  # made up for the test
     got = jobs.hotel_rating_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(10, 2, 2, 4.0, 1.0)]
+
+
+def test_price_stream_reads_a_table_of_several_files(spark, tmp_path):
+    lines = [(1, "a.txt", 1, "2.0"), (2, "a.txt", 2, "4.0")]
+    folder = _table_of_files(spark, tmp_path, "price_lines", lines, "line_id long, file_name string, line_no int, line string")
+    assert [tuple(r) for r in jobs.price_moments_stream(spark, folder).collect()] == [("a.txt", 2, 3.0, 1.0)]
