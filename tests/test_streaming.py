@@ -164,3 +164,9 @@ def test_price_stream_reads_a_table_of_several_files(spark, tmp_path):
     lines = [(1, "a.txt", 1, "2.0"), (2, "a.txt", 2, "4.0")]
     folder = _table_of_files(spark, tmp_path, "price_lines", lines, "line_id long, file_name string, line_no int, line string")
     assert [tuple(r) for r in jobs.price_moments_stream(spark, folder).collect()] == [("a.txt", 2, 3.0, 1.0)]
+
+
+def test_partials_stream_reads_a_table_of_several_files(spark, tmp_path):
+    folder = _table_of_files(spark, tmp_path, "price_partials", [(1, 1, 2.0, 0.0), (2, 1, 4.0, 0.0)],
+                             "chunk_id long, n long, mean double, variance double")
+    assert [tuple(r) for r in jobs.price_partials_stream_merge(spark, folder).collect()] == [(2, 3.0, 1.0)]
