@@ -170,3 +170,9 @@ def test_partials_stream_reads_a_table_of_several_files(spark, tmp_path):
     folder = _table_of_files(spark, tmp_path, "price_partials", [(1, 1, 2.0, 0.0), (2, 1, 4.0, 0.0)],
                              "chunk_id long, n long, mean double, variance double")
     assert [tuple(r) for r in jobs.price_partials_stream_merge(spark, folder).collect()] == [(2, 3.0, 1.0)]
+
+
+def test_document_frequency_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [_review(1, 10, 3, 5, "good room"), _review(2, 10, 5, 3, "good")]  # made up for the test
+    got = jobs.review_document_frequency_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [("good", 2), ("room", 1)]
