@@ -176,3 +176,9 @@ def test_document_frequency_stream_reads_a_table_of_several_files(spark, tmp_pat
     rows = [_review(1, 10, 3, 5, "good room"), _review(2, 10, 5, 3, "good")]  # made up for the test
     got = jobs.review_document_frequency_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
     assert sorted(map(tuple, got)) == [("good", 2), ("room", 1)]
+
+
+def test_review_ingest_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [_review(1, 10, 3, 5, "a"), _review(2, 10, 5, 3, "b"), _review(2, 10, 5, 3, "b")]  # made up for the test
+    got = jobs.review_ingest_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
+    assert sorted(r["review_id"] for r in got) == [1, 2]
