@@ -182,3 +182,9 @@ def test_review_ingest_stream_reads_a_table_of_several_files(spark, tmp_path):
     rows = [_review(1, 10, 3, 5, "a"), _review(2, 10, 5, 3, "b"), _review(2, 10, 5, 3, "b")]  # made up for the test
     got = jobs.review_ingest_stream(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
     assert sorted(r["review_id"] for r in got) == [1, 2]
+
+
+def test_rating_stream_scores_a_table_of_several_files(spark, tmp_path):
+    rows = [_review(i, 10, 3, 1 + i % 5, f"room {i}") for i in range(6)]  # made up for the test
+    got = jobs.review_rating_stream_score(spark, _table_of_files(spark, tmp_path, "reviews", rows, REVIEW_SCHEMA)).collect()
+    assert sorted(r["review_id"] for r in got) == list(range(6))
