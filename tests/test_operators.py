@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import parse_number
 from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.functions.vectors import cosine_distance
-from quarry.operators import linreg
+from quarry.operators import linreg, tfidf
 from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, signature_distance
 from quarry.operators.moments import merge_moments, moments
 from quarry.operators.rows import keyed_split, ordered_split, with_row_number
@@ -254,3 +254,14 @@ def test_probing_neighbouring_buckets_finds_the_nearest_rows(spark):
     everything = model.nearest_probed(df.where("id < 20"), lonely, 10, "id", candidates=5000).collect()
     assert [r["id"] for r in everything] == np.argsort(-unit[:20] @ np.array(lonely), kind="stable")[:10].tolist()
     assert model.nearest_probed(df.limit(0), lonely, 10, "id", candidates=50).collect() == []
+
+
+def test_words_are_counted_inside_each_row(spark):
+    docs = spark.createDataFrame([(1, "b a b"), (2, ""), (3, None), (4, "a")], "id long, t string")
+    found = tfidf.term_frequency(docs, "id", "t")
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1), (1, "b", 2), (4, "a", 1)]
+    slots = tfidf.hashing_tf(docs, "id", "t", 1)
+    assert sorted(map(tuple, slots.collect())) == [(1, 0, 3.0), (2, 0, 1.0), (4, 0, 1.0)]
+    for df in (found, slots):  # no table of all words of a task
+        assert "Aggregate" not in df._jdf.queryExecution().executedPlan().toString()
+    assert tfidf.tfidf_matrix(docs.limit(0), "id", "t").collect() == []
