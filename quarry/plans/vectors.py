@@ -2,8 +2,8 @@
 nearest neighbours, and neighbour rating prediction with a parameter grid.
 
 Only *usable* vectors count: not NULL and not all zeros. Close pairs are found by
-regions around pivots, those of neighbour prediction by a prefix-filtered join; hashing then acts as the bucket filter the
-queries define, so no step enumerates all pairs inside a bucket.
+regions around pivots, and hashing then acts as the bucket filter the queries define.
+Neighbour prediction compares blocks of rows and keeps sums for each test row, not pairs.
 """
 
 from __future__ import annotations
@@ -180,8 +180,7 @@ def vector_neighbor_predict(spark: SparkSession, data_dir: str, num_tables: int
                             threshold: float = 0.7) -> DataFrame:
     """Similarity-weighted mean rating of each test vector's hashed training neighbours."""
     train, test = split_vectors(spark, data_dir)
-    pairs = nb.neighbor_pairs(test, train, "vec_id", "sparse", threshold)
-    preds = nb.predict_from_pairs(pairs, num_tables, threshold)
+    preds = nb.predict(test, train, "vec_id", "sparse", [num_tables], [threshold])
     return preds.select(F.col("test_id").alias("vec_id"), "prediction", "neighbors")
 
 
@@ -189,15 +188,14 @@ def vector_neighbor_evaluate(spark: SparkSession, data_dir: str, num_tables: int
                              threshold: float = 0.7) -> DataFrame:
     """RMSE, mean neighbour count and coverage of the predictions over rated test vectors."""
     train, test = split_vectors(spark, data_dir)
-    pairs = nb.neighbor_pairs(test, train, "vec_id", "sparse", threshold)
-    return nb.evaluate(test, nb.predict_from_pairs(pairs, num_tables, threshold), "vec_id")
+    return nb.evaluate(test, nb.predict(test, train, "vec_id", "sparse", [num_tables], [threshold]), "vec_id")
 
 
 def vector_lsh_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for every (tables, threshold) in {3, 5} x {0.7, 0.8}, from one join."""
+    """Scores for every (tables, threshold) in {3, 5} x {0.7, 0.8}, from one comparison."""
     train, test = split_vectors(spark, data_dir, max(GRID_TABLES))
-    pairs = nb.neighbor_pairs(test, train, "vec_id", "sparse", max(GRID_THRESHOLDS))
-    return nb.grid_search(pairs, test, "vec_id", GRID_TABLES, GRID_THRESHOLDS)
+    preds = nb.predict(test, train, "vec_id", "sparse", GRID_TABLES, GRID_THRESHOLDS)
+    return nb.grid_search(preds, test, "vec_id", GRID_TABLES, GRID_THRESHOLDS)
 
 
 def vector_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
