@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.bucket_neighbors import BLOCK, dense_rows
+from quarry.operators.neighbors import TILE, dense_rows
 
 #: Rows of the matrix that are added up together, and sums of such a band that meet at the end.
 BAND, TASKS_TOGETHER = 64, 64
@@ -42,7 +42,7 @@ def fit(rows: DataFrame, size: int, penalty: float) -> RidgeModel:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((side, side))
-        for part in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
+        for part in (b.slice(i, TILE) for b in batches for i in range(0, b.num_rows, TILE)):
             x = np.column_stack([dense_rows(part["slots"], part["weights"], size), np.ones(part.num_rows), part["rating"].to_numpy()])
             total += x.T @ x
         bands = [total[i:i + BAND].ravel() for i in range(0, side, BAND)]
