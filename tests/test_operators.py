@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import parse_number
 from quarry.functions.text import clean_tokens, whitespace_tokens
 from quarry.functions.vectors import cosine_distance
-from quarry.operators import linreg, tfidf
+from quarry.operators import linreg, simhash, tfidf
 from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, signature_distance
 from quarry.operators.moments import merge_moments, moments
 from quarry.operators.rows import keyed_split, ordered_split, with_row_number
@@ -265,3 +265,12 @@ def test_words_are_counted_inside_each_row(spark):
     for df in (found, slots):  # no table of all words of a task
         assert "Aggregate" not in df._jdf.queryExecution().executedPlan().toString()
     assert tfidf.tfidf_matrix(docs.limit(0), "id", "t").collect() == []
+
+
+def test_simhash_shuffles_words_without_their_hashes(spark):
+    postings = spark.createDataFrame([(i, w, 0.5) for i in (1, 2) for w in "abcd"], "_id long, _key string, _w double")
+    keys = simhash.band_keys(postings, 60, 20)
+    _, shuffled = keys._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)
+    assert "_key" in shuffled and "xxhash64(" not in shuffled
+    rows = {(r["_id"], r["_band"]): r["_bkey"] for r in keys.collect()}
+    assert len(rows) == 120 and all(rows[1, band] == rows[2, band] for band in range(60))
