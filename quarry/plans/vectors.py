@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import to_sparse
 from quarry.operators import neighbors as nb
 from quarry.operators.lsh import CosineLSH, CosineLSHModel, shares_bucket, usable
-from quarry.operators.metric_join import close_vectors
+from quarry.operators.metric_join import close_vectors, count_close_vectors
 from quarry.operators.rows import keyed_split, top_k
 from quarry.session import fresh_dir
 from quarry.tables import read_table
@@ -115,21 +115,18 @@ def candidate_pair_count(masks: DataFrame, num_tables: int) -> DataFrame:
 def vector_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of exact close pairs the three-table join finds, and share of pairs it compares.
 
-    The exact close pairs are computed once; one aggregation counts them and those
-    that also share a bucket (the hashed join's answer).
+    Close pairs are counted by the signatures of their two vectors where they are found. These
+    counts give all pairs and those that also share a bucket (the hashed join's answer).
     """
     vectors = usable_vectors(spark, data_dir)
-    model = fit_model(vectors, JOIN_TABLES)
-    masks = model.with_mask(vectors).select("vec_id", "mask")
-    counts = candidate_pair_count(masks, JOIN_TABLES)
+    masks = fit_model(vectors, JOIN_TABLES).with_mask(vectors)
+    counts = candidate_pair_count(masks.select("vec_id", "mask"), JOIN_TABLES)
     # The candidate counts are one cheap row, read as a struct-valued scalar.
     cp = counts.select(F.struct("all_pairs", "candidate_pairs").alias("c")).scalar()
-    a = masks.select(F.col("vec_id").alias("vec_id_a"), F.col("mask").alias("_ma"))
-    b = masks.select(F.col("vec_id").alias("vec_id_b"), F.col("mask").alias("_mb"))
-    pairs = close_pairs(vectors, PAIR_DISTANCE).join(a, "vec_id_a").join(b, "vec_id_b")
-    found = pairs.agg(
-        F.count(F.lit(1)).alias("exact_pairs"),
-        F.count(F.when(shares_bucket(F.col("_ma"), F.col("_mb"), JOIN_TABLES), 1)).alias("found_pairs"),
+    total = lambda pairs: F.coalesce(F.sum(pairs), F.lit(0)).cast("bigint")
+    found = count_close_vectors(masks, "vec_id", "features", PAIR_DISTANCE, "mask").agg(
+        total(F.col("pairs")).alias("exact_pairs"),
+        total(F.when(shares_bucket(F.col("by_a"), F.col("by_b"), JOIN_TABLES), F.col("pairs"))).alias("found_pairs"),
     )
     both = found.select(cp.getField("all_pairs").alias("all_pairs"),
                         cp.getField("candidate_pairs").alias("candidate_pairs"), "exact_pairs", "found_pairs")
