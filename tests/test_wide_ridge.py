@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from oracle import data_dir
+from pyspark.sql import functions as F
+
 from quarry.operators import ridge, wide_ridge
-from quarry.plans.review_ratings import review_word_effects
+from quarry.plans.review_ratings import review_word_effects, word_codes, word_vectors
 
 
 def sparse_rows(spark, x: np.ndarray, y: np.ndarray):
@@ -60,3 +62,21 @@ def test_effects_of_review_words(spark):
     got = {r["word"]: r for r in review_word_effects(spark, path).collect()}
     assert {w: r["reviews"] for w, r in got.items()} == seen
     assert np.allclose([got[w]["weight"] for w in words], exact, atol=1e-6)
+
+
+def test_word_vectors_are_made_inside_their_rows(spark):
+    docs = spark.sql("select 4D rating, array(struct('a' item, 3L count), struct('b' item, 4L count)) words union all select 2D, array()")
+    words, salt = word_codes(spark.createDataFrame([("a",), ("b",)], "word string"))
+    places = {r["word"]: i for i, r in enumerate(words.orderBy("code").collect())}
+    codes = words.orderBy("code").toArrow()["code"].to_numpy()
+    vectors = word_vectors(docs, salt, codes, np.ones(2))
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+    got = {r["rating"]: dict(zip(r["slots"], r["weights"])) for r in vectors.collect()}
+    assert got == {4.0: {places["a"]: 0.6, places["b"]: 0.8}, 2.0: {}}
+
+
+def test_words_never_share_a_code(spark):
+    words = spark.createDataFrame([("a",), ("b",)], "word string")
+    clash = lambda word, salt: F.when(salt == 0, F.lit(7)).otherwise(F.xxhash64(word, salt))
+    coded, salt = word_codes(words, clash)
+    assert salt == 1 and coded.select("code").distinct().count() == 2
